@@ -87,8 +87,12 @@ def replace_table(
     version = f"v-{uuid.uuid4().hex}"
     path = f"{root}/{table}/{version}"
     out = df
-    if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
+    order = [*(partition_by or []), *(sort_within or [])]
+    if order:
+        # Partition columns lead, so each task writes one file per partition
+        # value and the writer adds no sort of its own that would undo the
+        # clustering.
+        out = out.sortWithinPartitions(*order)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
