@@ -17,17 +17,19 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise import clock
 from tickwise.operators import alerts as A
+from tickwise.operators import constraints, runlog
 from tickwise.operators import health as H
 from tickwise.operators import market as M
 from tickwise.operators import prices as P
 from tickwise.operators import quality as Q
 from tickwise.operators import reports as RP
 from tickwise.operators import runs as R
-from tickwise.plans import warehouse
-from tickwise.sources import tables
+from tickwise.plans import ingest, warehouse
+from tickwise.sources import snapshots, tables
 
 # Close of the reporting period: the evaluation instant used when none is given.
 DEFAULT_AS_OF = "2026-03-31T23:59:59+00:00"
@@ -376,3 +378,81 @@ def top_asset_history_job(spark: SparkSession, root: str) -> DataFrame:
 
 def volume_spikes_job(spark: SparkSession, root: str) -> DataFrame:
     return M.volume_spikes(hourly_performance_query(spark, root))
+
+
+# --- ingest ---------------------------------------------------------------------
+
+
+def _snapshots(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return tables.market_snapshots(spark, root)
+
+
+def normalize_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.normalize_snapshots(_snapshots(spark, root))
+
+
+def snapshot_parse_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.snapshot_parse_failures(_snapshots(spark, root))
+
+
+def stored_prices(spark: SparkSession, root: str, out: str | None) -> DataFrame:
+    """The price table as stored: the base table plus rows appended by
+    ingest runs under ``out``."""
+    base = tables.price_ticks(spark, root)
+    if out is None:
+        return base
+    added = warehouse.read_table(spark, out, "price_ticks_appended", schema=base.schema)
+    return base if added is None else base.unionByName(added.select(*base.columns))
+
+
+def stored_run_log(spark: SparkSession, root: str, out: str | None) -> DataFrame:
+    """The run log as stored: the newest version under ``out`` if an ingest
+    run wrote one, else the base table."""
+    if out is not None:
+        current = warehouse.read_table(spark, out, "pipeline_runs")
+        if current is not None:
+            return current
+    return tables.pipeline_runs(spark, root)
+
+
+def ingest_landings(spark: SparkSession, root: str, landings: DataFrame, out: str, job_time=None, job_token=None):
+    """Run the audited ingest of ``landings`` against the stores under ``out``:
+    append accepted rows (partitioned by extraction date), publish the new
+    run log, and return the per-landing results."""
+    job_time = clock.to_micros(job_time)
+    token = job_token if job_token is not None else str(job_time)
+    plan = ingest.ingest(landings, stored_prices(spark, root, out), job_time, token)
+    results = plan.results.checkpoint()
+    appended = plan.appended.withColumn("extraction_date", F.to_date("extracted_at"))
+    warehouse.append_table(appended, out, "price_ticks_appended", partition_by=["extraction_date"])
+    run_log = runlog.upsert_run_log(stored_run_log(spark, root, out), plan.run_events)
+    warehouse.replace_table(run_log, out, "pipeline_runs")
+    return results
+
+
+def ingest_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
+    """Audited ingest of every landed response into a fresh store."""
+    out = warehouse.new_root(spark, "ingest")
+    return ingest_landings(spark, root, _snapshots(spark, root), out)
+
+
+def enforce_constraints_job(spark: SparkSession, root: str) -> DataFrame:
+    """Validate all normalized landings as one batch; quarantine violating
+    rows and append the rest to a fresh store; return violation counts."""
+    batch = snapshots.normalize_snapshots(_snapshots(spark, root))
+    stored = tables.price_ticks(spark, root)
+    out = warehouse.new_root(spark, "constraints")
+    annotated = constraints.annotate(batch, stored).checkpoint()
+    warehouse.replace_table(constraints.violating_rows(annotated), out, "quarantine")
+    warehouse.append_table(constraints.valid_rows(annotated), out, "price_ticks_appended")
+    return constraints.enforce_constraints(batch, stored)
+
+
+def upsert_run_log_job(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all run-log writes to the stored run log and store the result."""
+    prepare(spark)
+    merged = runlog.upsert_run_log(tables.pipeline_runs(spark, root), tables.run_events(spark, root))
+    out = warehouse.new_root(spark, "run_log")
+    warehouse.replace_table(merged, out, "pipeline_runs")
+    return warehouse.read_table(spark, out, "pipeline_runs")
