@@ -28,7 +28,7 @@ from tickwise.operators import prices as P
 from tickwise.operators import quality as Q
 from tickwise.operators import reports as RP
 from tickwise.operators import runs as R
-from tickwise.plans import ingest, warehouse
+from tickwise.plans import ingest, marts, warehouse
 from tickwise.sources import snapshots, tables
 
 # Close of the reporting period: the evaluation instant used when none is given.
@@ -456,3 +456,18 @@ def upsert_run_log_job(spark: SparkSession, root: str) -> DataFrame:
     out = warehouse.new_root(spark, "run_log")
     warehouse.replace_table(merged, out, "pipeline_runs")
     return warehouse.read_table(spark, out, "pipeline_runs")
+
+
+def build_marts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild staged tables and marts from the base tables into a fresh store."""
+    prepare(spark)
+    out = warehouse.new_root(spark, "marts")
+    return marts.build_marts(
+        spark, tables.price_ticks(spark, root), tables.pipeline_runs(spark, root), out, resolve_as_of(spark, None)
+    )
+
+
+def replace_from_seed(spark: SparkSession, seed: DataFrame, out: str, table: str) -> DataFrame:
+    """Replace ``table`` under ``out`` with a loaded seed and return it as stored."""
+    warehouse.replace_table(seed, out, table)
+    return warehouse.read_table(spark, out, table)
