@@ -9,7 +9,8 @@
   tick is replaced by an invalid first-written one) is written as a
   tombstone, so readers see it disappear.
 * ``stream_latest_prices`` is a native streaming aggregation keyed by
-  symbol (``max_by`` in update mode); its state holds one row per symbol.
+  symbol and date (``max_by`` in update mode); its state holds one row per
+  symbol and day.
 * ``stream_tick_change`` keeps each symbol's last tick in
   ``applyInPandasWithState`` and emits the change of every new tick.
 """
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
+from tickwise import clock
 from tickwise.operators import prices as P
 from tickwise.streaming.common import BATCH, newest_per_bucket, read_batches, write_batch
 
@@ -96,9 +98,29 @@ def daily_compute(landed: DataFrame) -> DataFrame:
     return P.daily_ohlc(P.clean_prices(P.dedup_price_ticks(landed)))
 
 
+_LATEST_ROW = [
+    "crypto_name",
+    "price_usd",
+    "market_cap",
+    "volume_24h",
+    "price_change_24h",
+    "price_change_pct_24h",
+    "market_cap_rank",
+    "extracted_at",
+    "price_id",
+]
+
+
 def latest_prices_stream(ticks: DataFrame) -> DataFrame:
-    """Streaming aggregation holding each symbol's newest staged tick."""
-    return P.latest_tick_per_symbol(P.clean_prices(ticks))
+    """Streaming aggregation holding each symbol's newest staged tick of
+    every extraction date. Keeping it per date (state bounded by symbols
+    times days) lets readers answer both "newest tick of each symbol" and
+    "newest tick of each symbol on a given day" exactly, even when some
+    ticks carry a clock later than the day being read."""
+    staged = P.clean_prices(ticks)
+    return staged.groupBy("symbol", "extraction_date").agg(
+        F.max_by(F.struct(*_LATEST_ROW), F.struct("extracted_at", "price_id")).alias("r")
+    )
 
 
 def latest_processor(out: str) -> Callable[[DataFrame, int], None]:
@@ -108,9 +130,20 @@ def latest_processor(out: str) -> Callable[[DataFrame, int], None]:
     return process
 
 
+def _as_latest(df: DataFrame) -> DataFrame:
+    return P.latest_tick_per_symbol(df.select("symbol", "extraction_date", "r.*"))
+
+
 def read_latest(spark: SparkSession, out: str) -> DataFrame:
-    written = read_batches(spark, out)
-    return newest_per_bucket(written, ["symbol"]).drop(BATCH).select(*P.LATEST_COLUMNS)
+    """Newest tick of every symbol over all days, with its classes."""
+    per_day = newest_per_bucket(read_batches(spark, out), ["symbol", "extraction_date"])
+    return _as_latest(per_day)
+
+
+def read_latest_on(spark: SparkSession, out: str, as_of) -> DataFrame:
+    """The latest prices of ``as_of``'s UTC date, as ``latest_prices`` gives them."""
+    per_day = newest_per_bucket(read_batches(spark, out), ["symbol", "extraction_date"])
+    return _as_latest(per_day.where(F.col("extraction_date") == F.lit(clock.utc_date(as_of))))
 
 
 TICK_CHANGE_SCHEMA = StructType(
