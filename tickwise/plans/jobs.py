@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tickwise import clock
 from tickwise.operators import alerts as A
+from tickwise.operators import audit
 from tickwise.operators import constraints, runlog
 from tickwise.operators import health as H
 from tickwise.operators import market as M
@@ -471,3 +472,18 @@ def replace_from_seed(spark: SparkSession, seed: DataFrame, out: str, table: str
     """Replace ``table`` under ``out`` with a loaded seed and return it as stored."""
     warehouse.replace_table(seed, out, table)
     return warehouse.read_table(spark, out, table)
+
+
+# --- ingest audits --------------------------------------------------------------
+
+
+def ingest_latency_job(spark: SparkSession, root: str) -> DataFrame:
+    return audit.ingest_latency(_raw(spark, root))
+
+
+def symbol_spellings_job(spark: SparkSession, root: str) -> DataFrame:
+    return audit.symbol_spellings(_raw(spark, root))
+
+
+def unknown_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    return audit.unknown_symbols(_staged(spark, root), tables.assets(spark, root))
