@@ -424,7 +424,7 @@ def ingest_landings(spark: SparkSession, root: str, landings: DataFrame, out: st
     job_time = clock.to_micros(job_time)
     token = job_token if job_token is not None else str(job_time)
     plan = ingest.ingest(landings, stored_prices(spark, root, out), job_time, token)
-    results = plan.results.checkpoint()
+    results = plan.results
     appended = plan.appended.withColumn("extraction_date", F.to_date("extracted_at"))
     warehouse.append_table(appended, out, "price_ticks_appended", partition_by=["extraction_date"])
     run_log = runlog.upsert_run_log(stored_run_log(spark, root, out), plan.run_events)
@@ -447,7 +447,7 @@ def enforce_constraints_job(spark: SparkSession, root: str) -> DataFrame:
     annotated = constraints.annotate(batch, stored).checkpoint()
     warehouse.replace_table(constraints.violating_rows(annotated), out, "quarantine")
     warehouse.append_table(constraints.valid_rows(annotated), out, "price_ticks_appended")
-    return constraints.enforce_constraints(batch, stored)
+    return constraints.violation_counts(annotated)
 
 
 def upsert_run_log_job(spark: SparkSession, root: str) -> DataFrame:
