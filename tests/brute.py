@@ -69,3 +69,32 @@ def sequential_ingest(snap: pd.DataFrame, stored_keys: set) -> dict:
         else:
             result[r.landing_id] = ("failed", 0)
     return result
+
+
+def parse_failures(snap: pd.DataFrame) -> set:
+    out = set()
+    for r in snap.itertuples():
+        if r.http_status != 200:
+            out.add((r.landing_id, "http_error"))
+        elif _coins(r.payload) is None:
+            out.add((r.landing_id, "not_array"))
+    return out
+
+
+def batch_violations(rows: list[dict], stored_keys: set) -> dict:
+    """(landing_id, violation) -> violating row count over one batch."""
+    from collections import Counter
+
+    keys = Counter((r["symbol"], r["extracted_at"]) for r in rows if r["symbol"] is not None)
+    out: Counter = Counter()
+    for r in rows:
+        k = (r["symbol"], r["extracted_at"])
+        if r["symbol"] is None or r["name"] is None or r["current_price"] is None:
+            out[(r["landing_id"], "not_null")] += 1
+        if (r["symbol"] is not None and len(r["symbol"]) > 20) or (r["name"] is not None and len(r["name"]) > 100):
+            out[(r["landing_id"], "too_long")] += 1
+        if r["symbol"] is not None and keys[k] > 1:
+            out[(r["landing_id"], "duplicate_key")] += 1
+        if r["symbol"] is not None and k in stored_keys:
+            out[(r["landing_id"], "existing_key")] += 1
+    return dict(out)

@@ -60,3 +60,26 @@ def test_ingest_logs_both_stages(spark, data_root):
     assert ("success", False, "load", "success") in stages
     assert ("failed", True, "extract", "failed") in stages
     assert all(not (http and stage == "load") for _, http, stage, _ in stages)
+
+
+def test_parse_failures_match_json_module(spark, root):
+    from brute import parse_failures
+
+    snap = tables.market_snapshots(spark, root)
+    got = {(r.landing_id, r.reason) for r in snapshots.snapshot_parse_failures(snap).collect()}
+    assert got == parse_failures(snap.toPandas())
+
+
+def test_constraint_violations_match_python(spark, root):
+    from brute import batch_violations
+    from tickwise.operators import constraints
+
+    snap = tables.market_snapshots(spark, root).toPandas()
+    snap["extracted_at"] = snap["extracted_at"].map(_ts)
+    stored = tables.price_ticks(spark, root).select("symbol", "extracted_at").toPandas()
+    stored_keys = {(s, _ts(t)) for s, t in stored.itertuples(index=False)}
+    want = batch_violations(normalized_rows(snap), stored_keys)
+    batch = snapshots.normalize_snapshots(tables.market_snapshots(spark, root))
+    got = {(r.landing_id, r.violation): r.violating_rows
+           for r in constraints.enforce_constraints(batch, tables.price_ticks(spark, root)).collect()}
+    assert got == want
