@@ -1,9 +1,10 @@
 """Streaming forms of the price models.
 
 * ``stream_dedup``, ``stream_hourly_aggregates`` and ``stream_daily_ohlc``
-  land every micro-batch of raw ticks (partitioned by date), then recompute
-  only the buckets the batch touched - a ``(symbol, extracted_at)`` key, a
-  symbol-hour or a symbol-day - from the landed rows of the touched dates.
+  land every micro-batch of raw ticks (partitioned by date, optionally by
+  hour), then recompute only the buckets the batch touched - a ``(symbol,
+  extracted_at)`` key, a symbol-hour or a symbol-day - from the landed rows
+  of the touched dates (or hours).
   Late rows are never dropped: they simply touch an older bucket. A bucket
   that loses all rows (say a later-written duplicate that was its only valid
   tick is replaced by an invalid first-written one) is written as a
@@ -32,16 +33,35 @@ from tickwise.streaming.common import BATCH, newest_per_bucket, read_batches, wr
 PRESENT = "__present"
 
 
-def land(batch: DataFrame, bronze: str, batch_id: int) -> None:
-    """Append a micro-batch of raw ticks to the landed copy, by date."""
-    write_batch(batch.withColumn("extraction_date", F.to_date("extracted_at")), bronze, batch_id, ["extraction_date"])
+def _layout(by_hour: bool) -> list[str]:
+    return ["extraction_date", "extraction_hour_of_day"] if by_hour else ["extraction_date"]
 
 
-def landed_on_touched_dates(spark: SparkSession, bronze: str, batch: DataFrame) -> DataFrame:
-    """Landed raw rows of the dates ``batch`` touches (all batches so far)."""
-    dates = batch.select(F.to_date("extracted_at").alias("extraction_date")).distinct()
+def _with_layout(df: DataFrame) -> DataFrame:
+    return df.withColumn("extraction_date", F.to_date("extracted_at")).withColumn(
+        "extraction_hour_of_day", F.hour("extracted_at")
+    )
+
+
+def land(batch: DataFrame, bronze: str, batch_id: int, by_hour: bool = False) -> None:
+    """Append a micro-batch of raw ticks to the landed copy, partitioned by
+    date (and hour of day with ``by_hour``), sorted by symbol and time inside
+    each file."""
+    cols = _layout(by_hour)
+    out = _with_layout(batch)
+    if not by_hour:
+        out = out.drop("extraction_hour_of_day")
+    write_batch(out.sortWithinPartitions(*cols, "symbol", "extracted_at"), bronze, batch_id, cols)
+
+
+def landed_on_touched_dates(spark: SparkSession, bronze: str, batch: DataFrame, by_hour: bool = False) -> DataFrame:
+    """Landed raw rows (all batches so far) of the dates - or, for a copy
+    landed ``by_hour``, the hours - that ``batch`` touches. The semi join on
+    partition columns prunes every other folder."""
+    cols = _layout(by_hour)
+    touched = _with_layout(batch).select(*cols).distinct()
     landed = read_batches(spark, bronze)
-    return landed.join(dates, "extraction_date", "left_semi").select(*P.RAW_COLUMNS)
+    return landed.join(touched, cols, "left_semi").select(*P.RAW_COLUMNS)
 
 
 def bucket_processor(
@@ -51,10 +71,16 @@ def bucket_processor(
     bucket: Sequence[str],
     compute: Callable[[DataFrame], DataFrame],
     keyed_on_raw: bool = False,
+    by_hour: bool = False,
 ) -> Callable[[DataFrame, int], None]:
     """foreachBatch function: land the batch, recompute the touched buckets
     with ``compute`` (landed raw rows in, bucket rows out) and write them,
-    with a tombstone per touched bucket, as this batch's version."""
+    with a tombstone per touched bucket, as this batch's version.
+
+    ``by_hour`` lands and re-reads by hour instead of by day: right for live
+    streams whose batches cover minutes (a batch then re-reads its hour, not
+    its day), wrong for backfills, whose batches span many hours and would
+    write many small files."""
 
     def bucket_of(df: DataFrame) -> DataFrame:
         cols = df if keyed_on_raw else P.standardize_prices(df)
@@ -63,9 +89,9 @@ def bucket_processor(
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            land(batch, bronze, batch_id)
+            land(batch, bronze, batch_id, by_hour)
             touched = bucket_of(batch)
-            landed = landed_on_touched_dates(spark, bronze, batch)
+            landed = landed_on_touched_dates(spark, bronze, batch, by_hour)
             result = compute(landed).join(touched, list(bucket), "left_semi").withColumn(PRESENT, F.lit(True))
             tombstones = touched.withColumn(PRESENT, F.lit(False))
             write_batch(result.unionByName(tombstones, allowMissingColumns=True), out, batch_id)
