@@ -1,7 +1,5 @@
 """Ingest latency against an exact computation."""
 
-import pandas as pd
-
 from tickwise.operators import audit
 from tickwise.sources import tables
 
@@ -17,7 +15,6 @@ def test_latency_counts_and_bounds(spark, data_root):
         assert r.rows == len(g)
         assert r.late_rows == int((g["d"] > 3600).sum())
         assert abs(r.avg_delay_seconds - g["d"].mean()) < 1e-6
-        ranks = g["d"].rank(method="min")
         for q, v in ((0.5, r.median_delay_seconds), (0.95, r.p95_delay_seconds)):
             rank = (g["d"] <= v).sum()
             assert abs(rank - q * len(g)) <= 0.01 * len(g) + 1

@@ -83,3 +83,20 @@ def test_constraint_violations_match_python(spark, root):
     got = {(r.landing_id, r.violation): r.violating_rows
            for r in constraints.enforce_constraints(batch, tables.price_ticks(spark, root)).collect()}
     assert got == want
+
+
+def test_load_fails_whole_batch_by_default_or_quarantines(spark, data_root):
+    from tickwise.operators import constraints
+
+    root = f"{data_root}/sf0.01"
+    batch = snapshots.normalize_snapshots(tables.market_snapshots(spark, root))
+    stored = tables.price_ticks(spark, root)
+    out = warehouse.new_root(spark, "test-load")
+    with pytest.raises(constraints.ConstraintViolation):
+        jobs.load_prices(batch, stored, out)
+    assert warehouse.read_table(spark, out, "price_ticks_appended") is None
+    counts = jobs.load_prices(batch, stored, out, on_violation="quarantine")
+    quarantined = warehouse.read_table(spark, out, "quarantine").count()
+    appended = warehouse.read_table(spark, out, "price_ticks_appended").count()
+    assert quarantined + appended == batch.count() and quarantined > 0
+    assert counts.count() > 0

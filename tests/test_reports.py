@@ -2,7 +2,6 @@
 
 import math
 
-import pandas as pd
 
 from tickwise.operators import prices, reports
 from tickwise.sources import tables

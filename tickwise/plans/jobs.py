@@ -438,16 +438,36 @@ def ingest_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest_landings(spark, root, _snapshots(spark, root), out)
 
 
+def load_prices(batch: DataFrame, stored: DataFrame, out: str, on_violation: str = "fail") -> DataFrame:
+    """Validate a batch of normalized price rows against the price table's
+    constraints and append it under ``out``; return the violation counts.
+
+    ``on_violation="fail"`` (the default) raises ``ConstraintViolation`` and
+    appends nothing when any row breaks a constraint; ``"quarantine"`` stores
+    the violating rows in a quarantine table and appends the others."""
+    annotated = constraints.annotate(batch, stored).checkpoint()
+    counts = constraints.violation_counts(annotated)
+    if on_violation == "fail":
+        first = counts.limit(1).collect()
+        if first:
+            raise constraints.ConstraintViolation(
+                f"landing {first[0].landing_id}: {first[0].violating_rows} row(s) break {first[0].violation}"
+            )
+        warehouse.append_table(constraints.valid_rows(annotated), out, "price_ticks_appended")
+    elif on_violation == "quarantine":
+        warehouse.replace_table(constraints.violating_rows(annotated), out, "quarantine")
+        warehouse.append_table(constraints.valid_rows(annotated), out, "price_ticks_appended")
+    else:
+        raise ValueError(f"on_violation must be 'fail' or 'quarantine', not {on_violation!r}")
+    return counts
+
+
 def enforce_constraints_job(spark: SparkSession, root: str) -> DataFrame:
     """Validate all normalized landings as one batch; quarantine violating
     rows and append the rest to a fresh store; return violation counts."""
     batch = snapshots.normalize_snapshots(_snapshots(spark, root))
-    stored = tables.price_ticks(spark, root)
     out = warehouse.new_root(spark, "constraints")
-    annotated = constraints.annotate(batch, stored).checkpoint()
-    warehouse.replace_table(constraints.violating_rows(annotated), out, "quarantine")
-    warehouse.append_table(constraints.valid_rows(annotated), out, "price_ticks_appended")
-    return constraints.violation_counts(annotated)
+    return load_prices(batch, tables.price_ticks(spark, root), out, on_violation="quarantine")
 
 
 def upsert_run_log_job(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tickwise import clock
 from tickwise.operators import prices as P
-from tickwise.streaming.common import BATCH, newest_per_bucket, read_batches, write_batch
+from tickwise.streaming.common import newest_per_bucket, read_batches, write_batch
 
 PRESENT = "__present"
 
