@@ -28,7 +28,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tickwise import clock
 from tickwise.operators import prices as P
-from tickwise.streaming.common import newest_per_bucket, read_batches, write_batch
+from tickwise.streaming.common import newest_per_bucket, read_batches, read_versions, write_batch
 
 PRESENT = "__present"
 
@@ -103,7 +103,7 @@ def bucket_processor(
 
 def read_buckets(spark: SparkSession, out: str, bucket: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Current rows of a bucketed stream output."""
-    written = read_batches(spark, out)
+    written = read_versions(spark, out)
     return newest_per_bucket(written, bucket).where(F.col(PRESENT)).select(*columns)
 
 
@@ -162,13 +162,13 @@ def _as_latest(df: DataFrame) -> DataFrame:
 
 def read_latest(spark: SparkSession, out: str) -> DataFrame:
     """Newest tick of every symbol over all days, with its classes."""
-    per_day = newest_per_bucket(read_batches(spark, out), ["symbol", "extraction_date"])
+    per_day = newest_per_bucket(read_versions(spark, out), ["symbol", "extraction_date"])
     return _as_latest(per_day)
 
 
 def read_latest_on(spark: SparkSession, out: str, as_of) -> DataFrame:
     """The latest prices of ``as_of``'s UTC date, as ``latest_prices`` gives them."""
-    per_day = newest_per_bucket(read_batches(spark, out), ["symbol", "extraction_date"])
+    per_day = newest_per_bucket(read_versions(spark, out), ["symbol", "extraction_date"])
     return _as_latest(per_day.where(F.col("extraction_date") == F.lit(clock.utc_date(as_of))))
 
 
