@@ -38,3 +38,12 @@ def test_params_ask_for_usd_by_market_cap():
 def test_landing_id_is_stable_and_positive():
     a = market_api.landing_id(1, "a,b")
     assert a == market_api.landing_id(1, "a,b") and a > 0 and a != market_api.landing_id(2, "a,b")
+
+
+def test_requests_are_chunked_by_page_limit(spark):
+    from datetime import datetime
+
+    ids = [f"asset-{i:03d}" for i in range(7)] + ["asset-000"]
+    reqs = market_api.chunked_requests(spark, ids, datetime(2026, 3, 1), chunk_size=3).collect()
+    assert [len(r.requested_ids.split(",")) for r in reqs] == [3, 3, 1]
+    assert {r.extracted_at for r in reqs} == {datetime(2026, 3, 1)}

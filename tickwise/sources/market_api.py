@@ -24,12 +24,11 @@ from collections.abc import Iterator
 from urllib import error, parse, request
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.schemas import MARKET_SNAPSHOTS
 
-DEFAULT_URL = "https://api.coingecko.com/api/v3/coins/markets"
 COLLECTOR = "tickwise"
 
 
@@ -111,33 +110,29 @@ def _fetcher(transport_name: str, url: str, timeout: float, max_tries: int, rate
 
 def fetch_snapshots(
     requests: DataFrame,
+    url: str,
     parallelism: int = 4,
     transport: str = "tickwise.sources.market_api:http_get",
-    url: str = DEFAULT_URL,
     timeout: float = 30.0,
     max_tries: int = 3,
     rate_limit_pause: float = 60.0,
     backoff: float = 4.0,
 ) -> DataFrame:
     """Land one raw response per request row (``requested_ids``,
-    ``extracted_at``), in the landed-response table's schema."""
+    ``extracted_at``), in the landed-response table's schema. ``url`` is the
+    market API's coins-by-market endpoint."""
     spread = requests.select("requested_ids", "extracted_at").repartition(parallelism, "requested_ids")
     return spread.mapInPandas(
         _fetcher(transport, url, timeout, max_tries, rate_limit_pause, backoff), schema=MARKET_SNAPSHOTS
     )
 
 
-def chunked_requests(asset_keys: DataFrame, extracted_at, chunk_size: int = 250) -> DataFrame:
-    """Requests for all ``asset_key`` values, ``chunk_size`` ids per request,
-    all stamped with one snapshot instant. Keys are numbered in order and
-    grouped by number, so each request is one aggregate group."""
-    from pyspark.sql import Window
-
-    numbered = asset_keys.select("asset_key").distinct().withColumn(
-        "__n", F.row_number().over(Window.orderBy("asset_key")) - 1
-    )
-    return (
-        numbered.groupBy((F.col("__n") / chunk_size).cast("long").alias("__chunk"))
-        .agg(F.array_join(F.sort_array(F.collect_list("asset_key")), ",").alias("requested_ids"))
-        .select("requested_ids", F.lit(extracted_at).cast("timestamp").alias("extracted_at"))
-    )
+def chunked_requests(spark: SparkSession, asset_ids: list[str], extracted_at, chunk_size: int = 250) -> DataFrame:
+    """Requests for the configured asset ids, ``chunk_size`` ids per request
+    (the API's page limit), all stamped with one snapshot instant. The ids
+    are configuration, so they are chunked here and handed to Spark as
+    request rows."""
+    ids = sorted(set(asset_ids))
+    chunks = [",".join(ids[i : i + chunk_size]) for i in range(0, len(ids), chunk_size)]
+    rows = [(c, extracted_at) for c in chunks]
+    return spark.createDataFrame(rows, "requested_ids string, extracted_at timestamp")
