@@ -47,12 +47,15 @@ def prepare(spark: SparkSession) -> None:
 
 
 def resolve_as_of(spark: SparkSession, as_of: AsOf) -> AsOf:
+    """The evaluation instant: ``as_of`` if given, else the session setting
+    ``tickwise.as_of``, else ``DEFAULT_AS_OF``."""
     if as_of is not None:
         return as_of
     return spark.conf.get("tickwise.as_of", None) or DEFAULT_AS_OF
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
+    """The raw price table under ``root``, with the session prepared."""
     prepare(spark)
     return tables.price_ticks(spark, root)
 
@@ -84,18 +87,22 @@ def hourly_performance_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_aggregates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol, name and hour: tick counts and price, volume and cap statistics of the staged ticks."""
     return P.hourly_aggregates(P.clean_prices(_raw(spark, root)))
 
 
 def raw_quality_score_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly quality score on the raw ticks, invalid prices counted, with its class."""
     return P.raw_quality_score(_raw(spark, root))
 
 
 def daily_ohlc_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily open, high, low and close per symbol and name from the staged ticks."""
     return P.daily_ohlc(P.clean_prices(_raw(spark, root)))
 
 
 def latest_prices_df(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Latest staged price of each symbol seen on the evaluation day."""
     raw = _raw(spark, root)
     return P.latest_prices(P.clean_prices(raw), resolve_as_of(spark, as_of))
 
@@ -109,14 +116,17 @@ def latest_prices_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_tick_per_symbol_job(spark: SparkSession, root: str) -> DataFrame:
+    """Newest staged tick of every symbol over all history."""
     return P.latest_tick_per_symbol(P.clean_prices(_raw(spark, root)))
 
 
 def dedup_price_ticks_job(spark: SparkSession, root: str) -> DataFrame:
+    """The raw table with one row per ``(symbol, extracted_at)``, the first written."""
     return P.dedup_price_ticks(_raw(spark, root))
 
 
 def rank_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks whose market-cap rank differs from the symbol's previous tick."""
     return P.rank_changes(P.clean_prices(_raw(spark, root)))
 
 
@@ -124,19 +134,23 @@ def rank_changes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _runs(spark: SparkSession, root: str) -> DataFrame:
+    """The stored run log under ``root``, with the session prepared."""
     prepare(spark)
     return tables.pipeline_runs(spark, root)
 
 
 def stage_runs_job(spark: SparkSession, root: str) -> DataFrame:
+    """The staged run log: renamed ids and fractional durations."""
     return R.stage_runs(_runs(spark, root))
 
 
 def run_performance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every stage run classified by speed, with a success flag."""
     return R.run_performance(_runs(spark, root))
 
 
 def run_monitoring_df(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """The 30-day run monitoring mart, not stored."""
     return R.run_monitoring(_runs(spark, root), resolve_as_of(spark, as_of))
 
 
@@ -149,31 +163,38 @@ def run_monitoring_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_monitoring_fan_out_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monitoring rows repeated once per run of their stage and date."""
     return R.run_monitoring_fan_out(_runs(spark, root), resolve_as_of(spark, None))
 
 
 def run_overview_job(spark: SparkSession, root: str) -> DataFrame:
+    """One-line overview of the whole run log."""
     return R.run_overview(R.stage_runs(_runs(spark, root)))
 
 
 def duration_degradation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stage-days slower than 1.5 times the stage's mean over the preceding week."""
     return R.duration_degradation(run_monitoring_df(spark, root))
 
 
 def recent_run_monitoring_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monitoring of the evaluation date and the seven dates before, newest first."""
     as_of = resolve_as_of(spark, None)
     return RP.recent_run_monitoring(run_monitoring_df(spark, root, as_of), as_of)
 
 
 def recent_runs_top_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most recent daily stage rows of the monitoring."""
     return RP.recent_runs_top(recent_run_monitoring_job(spark, root))
 
 
 def success_rate_by_stage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean daily success rate per stage over the recent monitoring window."""
     return RP.success_rate_by_stage(recent_run_monitoring_job(spark, root))
 
 
 def daily_records_processed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Records processed per date across stages over the recent window."""
     return RP.daily_records_processed(recent_run_monitoring_job(spark, root))
 
 
@@ -181,26 +202,32 @@ def daily_records_processed_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_status_counts_24h_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stage runs of the last 24 hours counted by stage and status."""
     return H.run_status_counts_24h(_runs(spark, root), resolve_as_of(spark, None))
 
 
 def freshness_24h_job(spark: SparkSession, root: str) -> DataFrame:
+    """Newest extraction and row count of the last 24 hours."""
     return H.freshness_24h(_raw(spark, root), resolve_as_of(spark, None))
 
 
 def price_validity_1h_job(spark: SparkSession, root: str) -> DataFrame:
+    """Last-hour price rows: count, positive prices, mean price."""
     return H.price_validity_1h(_raw(spark, root), resolve_as_of(spark, None))
 
 
 def latest_extraction_job(spark: SparkSession, root: str) -> DataFrame:
+    """Newest extraction time over all history."""
     return H.latest_extraction(_raw(spark, root))
 
 
 def ingest_stats_1h_job(spark: SparkSession, root: str) -> DataFrame:
+    """Last-hour rows, distinct raw symbol spellings and mean price."""
     return H.ingest_stats_1h(_raw(spark, root), resolve_as_of(spark, None))
 
 
 def failed_runs_1h_job(spark: SparkSession, root: str) -> DataFrame:
+    """Failed stage runs started in the last hour."""
     return H.failed_runs_1h(_runs(spark, root), resolve_as_of(spark, None))
 
 
@@ -217,23 +244,28 @@ def ingest_health_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def system_status_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard system status judged Healthy or Unhealthy."""
     return H.system_status(_raw(spark, root), resolve_as_of(spark, None))
 
 
 def freshness_alert_job(spark: SparkSession, root: str) -> DataFrame:
+    """High alert when nothing was extracted for over two hours."""
     return A.freshness_alert(_raw(spark, root), resolve_as_of(spark, None))
 
 
 def failure_alert_job(spark: SparkSession, root: str) -> DataFrame:
+    """High alert when a stage run of the last hour failed."""
     return A.failure_alert(_runs(spark, root), resolve_as_of(spark, None))
 
 
 def price_anomaly_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Medium alert per latest price moving over 20 percent in 24 hours."""
     as_of = resolve_as_of(spark, None)
     return A.price_anomaly_alerts(latest_prices_df(spark, root, as_of), as_of)
 
 
 def alert_feed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Freshness, failure and price-anomaly alerts in that order."""
     as_of = resolve_as_of(spark, None)
     return A.alert_feed(_raw(spark, root), _runs(spark, root), latest_prices_df(spark, root, as_of), as_of)
 
@@ -251,31 +283,38 @@ def recent_hourly_df(spark: SparkSession, root: str, as_of: AsOf = None, hours:
 
 
 def recent_hourly_performance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly performance of the last 48 hours, newest first."""
     return recent_hourly_df(spark, root)
 
 
 def _watched_recent(spark: SparkSession, root: str) -> DataFrame:
+    """Recent hourly performance of the watch list's symbols."""
     watch = RP.watch_list(tables.assets(spark, root))
     return RP.filter_symbols(recent_hourly_df(spark, root), watch)
 
 
 def avg_volatility_by_symbol_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean hourly volatility per watched symbol over the recent window."""
     return RP.avg_volatility_by_symbol(_watched_recent(spark, root))
 
 
 def hourly_change_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of recent hourly changes per watched symbol on shared bins."""
     return RP.hourly_change_histogram(_watched_recent(spark, root))
 
 
 def hourly_change_box_job(spark: SparkSession, root: str) -> DataFrame:
+    """Box summary of recent hourly changes per watched symbol."""
     return RP.hourly_change_box(_watched_recent(spark, root))
 
 
 def hourly_change_quartiles_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of hourly changes per symbol over all history."""
     return RP.hourly_change_quartiles_approx(hourly_performance_query(spark, root))
 
 
 def recent_quality_df(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Hourly quality scores of the last seven days with their class."""
     as_of = resolve_as_of(spark, as_of)
     start = clock.to_micros(as_of) - 7 * 24 * H.HOUR
     hourly = P.hourly_performance_since(P.clean_prices(_raw(spark, root)), start)
@@ -283,31 +322,38 @@ def recent_quality_df(spark: SparkSession, root: str, as_of: AsOf = None) -> Dat
 
 
 def recent_quality_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly quality scores of the last seven days, newest first."""
     return recent_quality_df(spark, root)
 
 
 def quality_kpis_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean score, share of Excellent hours and total records of the last seven days."""
     return RP.quality_kpis(recent_quality_df(spark, root))
 
 
 def daily_quality_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean hourly quality score per date of the last seven days."""
     return RP.daily_quality_trend(recent_quality_df(spark, root))
 
 
 def quality_by_symbol_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean hourly quality score per symbol of the last seven days."""
     return RP.quality_by_symbol(recent_quality_df(spark, root))
 
 
 def latest_prices_ranked_job(spark: SparkSession, root: str) -> DataFrame:
+    """Latest prices ordered by market-cap rank, unranked last."""
     return RP.latest_prices_ranked(latest_prices_df(spark, root))
 
 
 def filter_tracked_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    """Latest prices of the watch list's symbols (all when the list is empty)."""
     watch = RP.watch_list(tables.assets(spark, root))
     return RP.filter_symbols(latest_prices_df(spark, root), watch)
 
 
 def price_direction_job(spark: SparkSession, root: str) -> DataFrame:
+    """Direction of each latest 24-hour change."""
     return RP.price_direction(latest_prices_df(spark, root))
 
 
@@ -315,31 +361,38 @@ def price_direction_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, root: str) -> DataFrame:
+    """Staged ticks without the tick change (enough for the checks and marts)."""
     return P.clean_prices(_raw(spark, root))
 
 
 def run_checks_job(spark: SparkSession, root: str) -> DataFrame:
+    """The fourteen declared data tests with failure counts and verdicts."""
     as_of = resolve_as_of(spark, None)
     return Q.run_checks(_staged(spark, root), R.stage_runs(_runs(spark, root)), as_of)
 
 
 def check_unique_price_id_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staged price ids occurring more than once."""
     return Q.check_unique_price_id(_staged(spark, root))
 
 
 def check_not_null_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows with a null in a column declared not null."""
     return Q.check_not_null(_staged(spark, root), R.stage_runs(_runs(spark, root)))
 
 
 def check_accepted_range_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows with a negative price, market cap or volume."""
     return Q.check_accepted_range(_staged(spark, root))
 
 
 def check_future_extraction_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows stamped after the evaluation instant."""
     return Q.check_future_extraction(_staged(spark, root), resolve_as_of(spark, None))
 
 
 def stale_row_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows older than the two-hour freshness limit."""
     return Q.stale_row_count(_staged(spark, root), resolve_as_of(spark, None))
 
 
@@ -357,27 +410,33 @@ def store_check_failures_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Total market cap and 24-hour volume of the latest prices."""
     return M.market_totals(latest_prices_df(spark, root))
 
 
 def market_dominance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each latest asset's share of the total market cap."""
     return M.market_dominance(latest_prices_df(spark, root))
 
 
 def top_movers_job(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest 24-hour gainers and losers."""
     return M.top_movers(latest_prices_df(spark, root))
 
 
 def top_assets_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-ranked assets by market-cap rank."""
     return M.top_assets(latest_prices_df(spark, root))
 
 
 def top_asset_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly average prices over all history of the ten best-ranked assets."""
     top = M.top_assets(latest_prices_df(spark, root))
     return M.top_asset_history(hourly_performance_query(spark, root), top)
 
 
 def volume_spikes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hours whose volume exceeds twice the preceding day's mean."""
     return M.volume_spikes(hourly_performance_query(spark, root))
 
 
@@ -385,15 +444,18 @@ def volume_spikes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The landed API responses under ``root``, with the session prepared."""
     prepare(spark)
     return tables.market_snapshots(spark, root)
 
 
 def normalize_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
+    """One typed price row per coin object of every usable landed response."""
     return snapshots.normalize_snapshots(_snapshots(spark, root))
 
 
 def snapshot_parse_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    """Landed responses that cannot yield price rows, with the reason."""
     return snapshots.snapshot_parse_failures(_snapshots(spark, root))
 
 
@@ -498,12 +560,15 @@ def replace_from_seed(spark: SparkSession, seed: DataFrame, out: str, table: str
 
 
 def ingest_latency_job(spark: SparkSession, root: str) -> DataFrame:
+    """Landing delays of the price table per extraction date."""
     return audit.ingest_latency(_raw(spark, root))
 
 
 def symbol_spellings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Raw spellings per standardized symbol."""
     return audit.symbol_spellings(_raw(spark, root))
 
 
 def unknown_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staged symbols that no configured asset carries."""
     return audit.unknown_symbols(_staged(spark, root), tables.assets(spark, root))
