@@ -38,3 +38,18 @@ def test_current_day_read_prunes_date_partitions(spark, data_root):
     staged = warehouse.read_table(spark, out, "staged_prices")
     plan = P.latest_prices(staged, AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(extraction_date" in plan and "2026-03-31" in plan
+
+
+def test_recent_hours_read_from_the_stored_mart_prune_dates(spark, data_root):
+    from tickwise.operators import reports
+
+    root = f"{data_root}/sf0.01"
+    raw, runs = tables.price_ticks(spark, root), tables.pipeline_runs(spark, root)
+    out = warehouse.new_root(spark, "test-mart-read")
+    marts.build_marts(spark, raw, runs, out, AS_OF)
+    stored = warehouse.read_table(spark, out, "hourly_performance")
+    recent = reports.recent_hourly_performance(stored, AS_OF)
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(extraction_date" in plan
+    want = reports.recent_hourly_performance(P.hourly_performance(P.clean_prices(raw)), AS_OF)
+    assert recent.exceptAll(want).count() == 0 and want.exceptAll(recent).count() == 0

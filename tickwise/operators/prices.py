@@ -60,6 +60,23 @@ LATEST_COLUMNS = [
     "market_cap_category",
 ]
 
+HOURLY_PERFORMANCE_COLUMNS = [
+    "symbol",
+    "crypto_name",
+    "extraction_hour",
+    "avg_price_usd",
+    "min_price_usd",
+    "max_price_usd",
+    "price_volatility",
+    "avg_volume_24h",
+    "avg_market_cap",
+    "total_records",
+    "previous_hour_price",
+    "data_quality_score",
+    "hourly_change_pct",
+    "volatility_category",
+]
+
 RAW_COLUMNS = [
     "id",
     "symbol",
@@ -192,22 +209,7 @@ def _performance(hourly: DataFrame) -> DataFrame:
             ),
         )
         .withColumn("volatility_category", volatility_category("price_volatility", "avg_price_usd"))
-        .select(
-            "symbol",
-            "crypto_name",
-            "extraction_hour",
-            "avg_price_usd",
-            "min_price_usd",
-            "max_price_usd",
-            "price_volatility",
-            "avg_volume_24h",
-            "avg_market_cap",
-            "total_records",
-            "previous_hour_price",
-            "data_quality_score",
-            "hourly_change_pct",
-            "volatility_category",
-        )
+        .select(*HOURLY_PERFORMANCE_COLUMNS)
     )
 
 

@@ -22,8 +22,11 @@ def recent_hourly_performance(
 ) -> DataFrame:
     """Hourly performance rows of the last ``hours`` hours, newest first."""
     start = clock.to_micros(as_of) - hours * HOUR
+    recent = hourly.where(F.col("extraction_hour") >= F.timestamp_micros(F.lit(start)))
+    if "extraction_date" in hourly.columns:  # a stored mart: prune date folders too
+        recent = recent.where(F.col("extraction_date") >= F.lit(clock.to_datetime(start).date()))
     return (
-        hourly.where(F.col("extraction_hour") >= F.timestamp_micros(F.lit(start)))
+        recent
         .select(
             "symbol",
             "crypto_name",

@@ -75,10 +75,12 @@ def stage_prices_job(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_performance_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the hourly performance mart over all history and store it in full."""
-    mart = P.hourly_performance(P.clean_prices(_raw(spark, root)))
+    mart = marts.with_hour_date(P.hourly_performance(P.clean_prices(_raw(spark, root))))
     out = warehouse.new_root(spark, "hourly_performance")
-    warehouse.replace_table(mart, out, "hourly_performance", sort_within=["symbol", "extraction_hour"])
-    return warehouse.read_table(spark, out, "hourly_performance")
+    warehouse.replace_table(
+        mart, out, "hourly_performance", partition_by=["extraction_date"], sort_within=["symbol", "extraction_hour"]
+    )
+    return marts.read_hourly_mart(spark, out).select(*P.HOURLY_PERFORMANCE_COLUMNS)
 
 
 def hourly_performance_query(spark: SparkSession, root: str) -> DataFrame:
