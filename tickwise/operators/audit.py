@@ -46,3 +46,22 @@ def unknown_symbols(stg: DataFrame, assets: DataFrame) -> DataFrame:
             F.max("extracted_at").alias("last_seen"),
         )
     )
+
+
+def stale_assets(
+    stg: DataFrame, assets: DataFrame, as_of=None, max_age_hours: float = 2.0
+) -> DataFrame:
+    """Tracked assets whose newest staged tick is older than ``max_age_hours``
+    before ``as_of``, or that have no tick at all: ``symbol, name,
+    last_tick, hours_since`` (null for never seen). The watch list is a
+    configuration table, joined to one aggregated row per symbol."""
+    from tickwise import clock
+
+    newest = stg.groupBy("symbol").agg(F.max("extracted_at").alias("last_tick"))
+    tracked = assets.where(F.col("tracked")).select("symbol", "name")
+    hours = (F.unix_micros(clock.ts_lit(as_of)) - F.unix_micros("last_tick")) / 3_600_000_000.0
+    return (
+        tracked.join(newest, "symbol", "left")
+        .select("symbol", "name", "last_tick", hours.alias("hours_since"))
+        .where(F.col("last_tick").isNull() | (F.col("hours_since") > max_age_hours))
+    )

@@ -574,3 +574,8 @@ def symbol_spellings_job(spark: SparkSession, root: str) -> DataFrame:
 def unknown_symbols_job(spark: SparkSession, root: str) -> DataFrame:
     """Staged symbols that no configured asset carries."""
     return audit.unknown_symbols(_staged(spark, root), tables.assets(spark, root))
+
+
+def stale_assets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked assets without a tick in the last two hours before the evaluation instant."""
+    return audit.stale_assets(_staged(spark, root), tables.assets(spark, root), resolve_as_of(spark, None))
