@@ -65,3 +65,27 @@ def stale_assets(
         .select("symbol", "name", "last_tick", hours.alias("hours_since"))
         .where(F.col("last_tick").isNull() | (F.col("hours_since") > max_age_hours))
     )
+
+
+def collection_gaps(stg: DataFrame, min_missing_hours: int = 1) -> DataFrame:
+    """Outages per symbol: runs of at least ``min_missing_hours`` whole hours
+    without a staged tick between two observed hours - ``symbol,
+    gap_start, gap_end`` (first and last missing hour) and
+    ``missing_hours``. The window runs over one row per symbol and hour, so a
+    symbol's partition holds its hours, not its ticks."""
+    from pyspark.sql import Window
+
+    hours = stg.select("symbol", "extraction_hour").distinct()
+    previous = F.lag("extraction_hour").over(Window.partitionBy("symbol").orderBy("extraction_hour"))
+    step = (F.unix_seconds("extraction_hour") - F.unix_seconds("__prev")) / 3600
+    return (
+        hours.withColumn("__prev", previous)
+        .withColumn("missing_hours", (step - 1).cast("long"))
+        .where(F.col("missing_hours") >= min_missing_hours)
+        .select(
+            "symbol",
+            (F.col("__prev") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"),
+            (F.col("extraction_hour") - F.expr("INTERVAL 1 HOUR")).alias("gap_end"),
+            "missing_hours",
+        )
+    )

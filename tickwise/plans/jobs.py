@@ -579,3 +579,8 @@ def unknown_symbols_job(spark: SparkSession, root: str) -> DataFrame:
 def stale_assets_job(spark: SparkSession, root: str) -> DataFrame:
     """Tracked assets without a tick in the last two hours before the evaluation instant."""
     return audit.stale_assets(_staged(spark, root), tables.assets(spark, root), resolve_as_of(spark, None))
+
+
+def collection_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hours without any tick between two observed hours, per symbol."""
+    return audit.collection_gaps(_staged(spark, root))
