@@ -584,3 +584,8 @@ def stale_assets_job(spark: SparkSession, root: str) -> DataFrame:
 def collection_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     """Hours without any tick between two observed hours, per symbol."""
     return audit.collection_gaps(_staged(spark, root))
+
+
+def missing_coins_job(spark: SparkSession, root: str) -> DataFrame:
+    """Requested asset ids missing from usable responses, per landing."""
+    return snapshots.missing_coins(_snapshots(spark, root))
