@@ -491,7 +491,7 @@ def ingest_landings(spark: SparkSession, root: str, landings: DataFrame, out: st
     results = plan.results
     appended = plan.appended.withColumn("extraction_date", F.to_date("extracted_at"))
     warehouse.append_table(appended, out, "price_ticks_appended", partition_by=["extraction_date"])
-    run_log = runlog.upsert_run_log(stored_run_log(spark, root, out), plan.run_events)
+    run_log = ingest.apply_run_events(stored_run_log(spark, root, out), plan.run_events)
     warehouse.replace_table(run_log, out, "pipeline_runs")
     return results
 

@@ -79,9 +79,9 @@ def fetch_one(transport, url: str, ids: str, timeout: float, max_tries: int, rat
 
 
 def landing_id(extracted_micros: int, ids: str) -> int:
-    """Stable id of a landed response: a 63-bit hash of instant and request."""
+    """Stable id of a landed response: a 62-bit hash of instant and request."""
     digest = hashlib.sha256(f"{extracted_micros}|{ids}".encode()).digest()
-    return int.from_bytes(digest[:8], "big") >> 1
+    return int.from_bytes(digest[:8], "big") >> 2
 
 
 def _fetcher(transport_name: str, url: str, timeout: float, max_tries: int, rate_limit_pause: float, backoff: float):
