@@ -18,3 +18,24 @@ def test_latency_counts_and_bounds(spark, data_root):
         for q, v in ((0.5, r.median_delay_seconds), (0.95, r.p95_delay_seconds)):
             rank = (g["d"] <= v).sum()
             assert abs(rank - q * len(g)) <= 0.01 * len(g) + 1
+
+
+def test_price_outliers_match_exact_lower_median(spark, data_root):
+    import math
+
+    from tickwise.operators import prices
+
+    staged = prices.clean_prices(tables.price_ticks(spark, f"{data_root}/odd"))
+    got = sorted((r.price_id, round(r.median_price, 12)) for r in audit.price_outliers(staged).collect())
+    pdf = staged.select("price_id", "symbol", "extraction_date", "price_usd").toPandas()
+    want = []
+    for _, g in pdf.dropna(subset=["price_usd"]).groupby(["symbol", "extraction_date"]):
+        if len(g) < 3:
+            continue
+        values = sorted(g["price_usd"])
+        median = values[math.ceil(0.5 * len(values)) - 1]
+        for r in g.itertuples():
+            if r.price_usd / median > 100 or r.price_usd / median < 0.01:
+                want.append((r.price_id, round(median, 12)))
+    assert got == sorted(want)
+    assert got, "the odd tables hold prices scaled by 1000"

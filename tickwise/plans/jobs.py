@@ -589,3 +589,8 @@ def collection_gaps_job(spark: SparkSession, root: str) -> DataFrame:
 def missing_coins_job(spark: SparkSession, root: str) -> DataFrame:
     """Requested asset ids missing from usable responses, per landing."""
     return snapshots.missing_coins(_snapshots(spark, root))
+
+
+def price_outliers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staged ticks priced over 100 times above or below their symbol's daily median."""
+    return audit.price_outliers(_staged(spark, root))
