@@ -6,6 +6,7 @@ import pytest
 from compare import duckdb_result, rows_of, same_rows
 from tickwise.plans import jobs
 from tickwise.plans.oracle import oracle_queries
+from tickwise.streaming import jobs as stream_jobs
 
 SQL = oracle_queries()
 ORDERED = {"recent_runs_top", "recent_run_monitoring"}
@@ -15,7 +16,8 @@ ORDERED = {"recent_runs_top", "recent_run_monitoring"}
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, data_root, name, folder):
     root = f"{data_root}/{folder}"
-    got = getattr(jobs, f"{name}_job")(spark, root).toPandas()
+    module = stream_jobs if name.startswith("stream_") else jobs
+    got = getattr(module, f"{name}_job")(spark, root).toPandas()
     want = duckdb_result(SQL[name], root)
     assert list(got.columns) == list(want.columns)
     problem = same_rows(rows_of(got), rows_of(want), ordered=name in ORDERED)
