@@ -28,6 +28,7 @@ def d(h, m=0, day=2):
 
 @pytest.fixture
 def raw(spark):
+    # Made-up ticks for the test.
     rows = [
         _tick(1, " btc ", 100.0, 1000.0, 10.0, 1.0, 1, d(9)),
         _tick(2, "BTC", 102.0, 1000.0, 10.0, 2.0, 1, d(9, 30)),
@@ -111,6 +112,7 @@ def run_log(spark):
         end = None if seconds is None else start + timedelta(seconds=seconds)
         return (str(i), run_id, stage, status, n, None, start, end)
 
+    # Made-up run log for the test.
     rows = [
         run(1, "r1", "extract", "success", 5, d(9), 10),
         run(2, "r2", "extract", "success", 5, d(10), 30),

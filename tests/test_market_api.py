@@ -4,6 +4,7 @@ from tickwise.sources import market_api
 
 
 def _scripted(*responses):
+    """A made-up transport for the test that answers with ``responses`` in turn."""
     calls = []
 
     def transport(url, params, timeout):
