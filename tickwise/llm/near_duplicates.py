@@ -197,7 +197,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float)
 
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("right"))
-    both = pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "left", "right")
+    both = pairs.select("a", "b").hint("merge").join(left, "a").hint("merge").join(right, "b")
+    both = both.select("a", "b", "left", "right")
     return both.mapInArrow(compare, "a long, b long")
 
 
@@ -226,9 +227,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: fl
     classes = usable.join(first, [*same, "doc_id"], "left_semi").dropDuplicates([*same, "doc_id"])
     pairs = stored(_candidates(classes, similarity), "pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(
-        documents.join(nodes, "doc_id", "left_semi").select(F.col("doc_id").alias("node"), "text"), "texts"
-    )
+    # The candidates grow with the corpus, so they are never broadcast.
+    needed = documents.join(nodes.hint("merge"), "doc_id", "left_semi")
+    texts = stored(needed.select(F.col("doc_id").alias("node"), "text"), "texts")
 
     # The closest pair of each class links most groups; the others matter only where they join two groups.
     closest = pairs.groupBy("b").agg(F.min_by("a", F.struct("bits", "a")).alias("a"))
