@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tickwise.llm import quality
 from tickwise.llm.decontamination import benchmark_matches
 from tickwise.llm.language_model import backoff_scores
+from tickwise.llm.line_runs import without_repeated_runs
 from tickwise.llm.near_duplicates import near_duplicates
 from tickwise.llm.packing import packed
+from tickwise.llm.sharding import document_records, sharded
 from tickwise.llm.storage import read_corpus
 
 
@@ -47,3 +49,17 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each document's tokens lie in the training sequences."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packed(read_corpus(spark, root, "documents"), ranks, with_ids=False).drop("ids")
+
+
+def unrepeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that occur in an earlier one."""
+    documents = read_corpus(spark, root, "documents").select("doc_id", "text")
+    return without_repeated_runs(documents)
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Documents dealt to 24 shards with equally many bytes each."""
+    placed = sharded(document_records(read_corpus(spark, root, "documents")), 24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
