@@ -14,6 +14,7 @@ from tickwise.llm.near_duplicates import near_duplicates
 from tickwise.llm.packing import packed
 from tickwise.llm.sharding import document_records, sharded
 from tickwise.llm.storage import read_corpus
+from tickwise.llm.wrappers import main_text
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -63,3 +64,9 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = main_text(read_corpus(spark, root, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))

@@ -216,11 +216,11 @@ def train(documents: DataFrame, labels: DataFrame) -> QualityModel:
     return fit(x, rows.column(0).to_numpy())
 
 
-def score(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """``documents`` with the column ``score``, from 0 to 1. Only the text
-    counts; a null text scores as an empty one. An existing ``score`` is
-    replaced."""
-    kept = documents.drop("score")
+def score(documents: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
+    """``documents`` with the score, from 0 to 1, in column ``name``. Only the
+    text counts; a null text scores as an empty one. An existing column of
+    that name is replaced."""
+    kept = documents.drop(name)
     shared = documents.sparkSession.sparkContext.broadcast(model)
     place = kept.columns.index("text")
 
@@ -228,6 +228,6 @@ def score(documents: DataFrame, model: QualityModel) -> DataFrame:
         for batch in batches:
             found = [shared.value.score(features(t)) for t in slices(batch.column(place))]
             found = np.concatenate(found) if found else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, name])
 
-    return kept.mapInArrow(scored, StructType([*kept.schema, StructField("score", DoubleType())]))
+    return kept.mapInArrow(scored, StructType([*kept.schema, StructField(name, DoubleType())]))
