@@ -97,6 +97,8 @@ def test_load_fails_whole_batch_by_default_or_quarantines(spark, data_root):
     assert warehouse.read_table(spark, out, "price_ticks_appended") is None
     counts = jobs.load_prices(batch, stored, out, on_violation="quarantine")
     quarantined = warehouse.read_table(spark, out, "quarantine").count()
-    appended = warehouse.read_table(spark, out, "price_ticks_appended").count()
+    rows = warehouse.read_table(spark, out, "price_ticks_appended")
+    appended = rows.count()
+    assert rows.where("id is null or created_at is null or extraction_date <> date(extracted_at)").isEmpty()
     assert quarantined + appended == batch.count() and quarantined > 0
     assert counts.count() > 0

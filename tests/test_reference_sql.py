@@ -24,25 +24,6 @@ def test_matches_reference_sql(spark, data_root, name, folder):
     assert problem is None, problem
 
 
-@pytest.mark.parametrize("limit", [3, 40])
-@pytest.mark.parametrize("name", ["stage_prices", "rank_changes"])
-def test_split_hot_buckets_give_the_same_result(spark, data_root, name, limit):
-    """Forcing tiny bucket limits splits symbol-days into hours and minutes;
-    the previous-tick results must not change."""
-    from tickwise.operators import prices
-    from tickwise.sources import tables
-
-    root = f"{data_root}/sf0.01"
-    raw = tables.price_ticks(spark, root)
-    if name == "stage_prices":
-        got = prices.stage_prices(raw, max_bucket_rows=limit)
-    else:
-        got = prices.rank_changes(prices.clean_prices(raw), max_bucket_rows=limit)
-    want = duckdb_result(SQL[name], root)
-    problem = same_rows(rows_of(got.toPandas()), rows_of(want))
-    assert problem is None, problem
-
-
 @pytest.mark.parametrize("lookback", [(1,), (None,), (1, None)])
 def test_recent_hours_with_any_lookback_steps(spark, data_root, lookback):
     """The widening look-back for each symbol's previous hour gives the same

@@ -116,3 +116,9 @@ def price_outliers(stg: DataFrame, factor: float = 100.0, min_ticks: int = 3, ac
         .where((F.col("ratio") > factor) | (F.col("ratio") < 1.0 / factor))
         .select("price_id", "symbol", "extracted_at", "price_usd", "median_price", "ratio")
     )
+
+
+def without_outliers(stg: DataFrame) -> DataFrame:
+    """Staged ticks without those that ``price_outliers`` finds."""
+    key = ["symbol", "extracted_at", "price_id"]
+    return stg.join(price_outliers(stg).select(*key), key, "left_anti")

@@ -24,7 +24,7 @@ from tickwise.functions import (
     standard_symbol,
     volatility_category,
 )
-from tickwise.operators.sequence import MAX_BUCKET_ROWS, skew_buckets, with_previous
+from tickwise.operators.sequence import with_previous
 from tickwise.plans.warehouse import shared_dir
 
 STAGED_COLUMNS = [
@@ -137,27 +137,20 @@ def clean_prices(raw: DataFrame) -> DataFrame:
     return standardize_prices(raw).where(~F.col("is_invalid_price") & ~F.col("is_invalid_volume"))
 
 
-def _lag_bucket(clean: DataFrame, bucket: str | None, max_bucket_rows: int) -> tuple[DataFrame, str]:
-    if bucket is not None:
-        return clean, bucket
-    return skew_buckets(clean, ["symbol"], "extracted_at", max_bucket_rows, name="__lag_bucket"), "__lag_bucket"
+def _with_lag_bucket(clean: DataFrame) -> DataFrame:
+    """Hours, within which the previous tick is looked up first: even the
+    busiest symbol is spread over as many tasks as it has hours."""
+    return clean.withColumn("__lag_bucket", F.date_trunc("hour", "extracted_at"))
 
 
-def with_tick_change(
-    clean: DataFrame, bucket: str | None = None, max_bucket_rows: int = MAX_BUCKET_ROWS
-) -> DataFrame:
+def with_tick_change(clean: DataFrame) -> DataFrame:
     """Add ``price_change_pct_from_previous``: percentage change from the
     same symbol's preceding kept tick ordered by ``extracted_at`` then
-    ``price_id``, across days; null for the first tick or a null price.
-
-    The lookup runs per symbol and time bucket: a day, or an hour or minute
-    for symbol-days holding more than ``max_bucket_rows`` ticks (see
-    ``skew_buckets``); ``bucket`` names a fixed bucket column instead."""
-    data, lag_bucket = _lag_bucket(clean, bucket, max_bucket_rows)
+    ``price_id``, across days; null for the first tick or a null price."""
     prev = with_previous(
-        data,
+        _with_lag_bucket(clean),
         keys=["symbol"],
-        bucket=lag_bucket,
+        bucket="__lag_bucket",
         order=["extracted_at", "price_id"],
         values=["price_usd"],
         prefix="__prev_",
@@ -167,11 +160,10 @@ def with_tick_change(
     return prev.withColumn("price_change_pct_from_previous", change).drop("__prev_price_usd", "__lag_bucket")
 
 
-def stage_prices(raw: DataFrame, bucket: str | None = None, max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+def stage_prices(raw: DataFrame) -> DataFrame:
     """Raw price table to staged ticks, one row per kept raw row (repeats
-    included). ``bucket`` and ``max_bucket_rows`` set how the previous-tick
-    lookup is split (see ``with_tick_change``); they do not change the result."""
-    return with_tick_change(clean_prices(raw), bucket, max_bucket_rows).select(*STAGED_COLUMNS)
+    included)."""
+    return with_tick_change(clean_prices(raw)).select(*STAGED_COLUMNS)
 
 
 def _hourly_stats() -> list[Column]:
@@ -391,16 +383,14 @@ def dedup_price_ticks(raw: DataFrame) -> DataFrame:
     return kept.select(*[F.col(f"r.{c}").alias(c) for c in RAW_COLUMNS])
 
 
-def rank_changes(stg: DataFrame, bucket: str | None = None, max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+def rank_changes(stg: DataFrame) -> DataFrame:
     """Ticks whose market-cap rank differs from the symbol's preceding tick
     (ordered by ``extracted_at``, ``price_id``); null ranks never match but
     still count as the preceding tick."""
-    cols = stg.select("price_id", "symbol", "extracted_at", "market_cap_rank", *([bucket] if bucket else []))
-    data, lag_bucket = _lag_bucket(cols, bucket, max_bucket_rows)
     prev = with_previous(
-        data,
+        _with_lag_bucket(stg.select("price_id", "symbol", "extracted_at", "market_cap_rank")),
         keys=["symbol"],
-        bucket=lag_bucket,
+        bucket="__lag_bucket",
         order=["extracted_at", "price_id"],
         values=["market_cap_rank"],
         prefix="previous_",

@@ -12,10 +12,6 @@ from tickwise import clock
 from tickwise.functions import direction, quality_category
 from tickwise.operators.health import HOUR
 
-# A watch list is broadcast only up to this many symbols; longer lists are
-# joined with a shuffle.
-WATCH_LIST_BROADCAST_ROWS = 100_000
-
 
 def recent_hourly_performance(
     hourly: DataFrame, as_of: str | datetime | int | None = None, hours: int = 48
@@ -48,21 +44,14 @@ def watch_list(assets: DataFrame) -> DataFrame:
 
 def filter_symbols(df: DataFrame, symbols: DataFrame | list[str] | None) -> DataFrame:
     """Keep rows whose ``symbol`` equals a listed symbol exactly; an empty or
-    missing list keeps everything.
-
-    A list given as a DataFrame is counted first (a small action on the
-    configuration table); up to ``WATCH_LIST_BROADCAST_ROWS`` symbols it is
-    broadcast to a semi join, beyond that the semi join shuffles."""
+    missing list keeps everything."""
     if symbols is None:
         return df
     if isinstance(symbols, (list, tuple, set)):
         return df.where(F.col("symbol").isin(list(symbols))) if symbols else df
     listed = symbols.select(F.col(symbols.columns[0]).alias("symbol")).distinct()
-    n = listed.count()
-    if n == 0:
+    if listed.isEmpty():
         return df
-    if n <= WATCH_LIST_BROADCAST_ROWS:
-        listed = F.broadcast(listed)
     return df.join(listed, "symbol", "left_semi")
 
 

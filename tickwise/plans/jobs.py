@@ -66,7 +66,7 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
 def stage_prices_job(spark: SparkSession, root: str) -> DataFrame:
     """Stage the raw price table and store it partitioned by extraction date."""
     staged = P.stage_prices(_raw(spark, root))
-    out = warehouse.new_root(spark, "stage_prices")
+    out = warehouse.job_root(spark, "stage_prices")
     warehouse.replace_table(
         staged, out, "staged_prices", partition_by=["extraction_date"], sort_within=["symbol", "extracted_at"]
     )
@@ -76,7 +76,7 @@ def stage_prices_job(spark: SparkSession, root: str) -> DataFrame:
 def hourly_performance_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the hourly performance mart over all history and store it in full."""
     mart = marts.with_hour_date(P.hourly_performance(P.clean_prices(_raw(spark, root))))
-    out = warehouse.new_root(spark, "hourly_performance")
+    out = warehouse.job_root(spark, "hourly_performance")
     warehouse.replace_table(
         mart, out, "hourly_performance", partition_by=["extraction_date"], sort_within=["symbol", "extraction_hour"]
     )
@@ -112,7 +112,7 @@ def latest_prices_df(spark: SparkSession, root: str, as_of: AsOf = None) -> Data
 def latest_prices_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the latest-prices mart for the evaluation day and store it in full."""
     mart = latest_prices_df(spark, root)
-    out = warehouse.new_root(spark, "latest_prices")
+    out = warehouse.job_root(spark, "latest_prices")
     warehouse.replace_table(mart, out, "latest_prices")
     return warehouse.read_table(spark, out, "latest_prices")
 
@@ -159,7 +159,7 @@ def run_monitoring_df(spark: SparkSession, root: str, as_of: AsOf = None) -> Dat
 def run_monitoring_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the 30-day run monitoring mart and store it in full."""
     mart = run_monitoring_df(spark, root)
-    out = warehouse.new_root(spark, "run_monitoring")
+    out = warehouse.job_root(spark, "run_monitoring")
     warehouse.replace_table(mart, out, "run_monitoring")
     return warehouse.read_table(spark, out, "run_monitoring")
 
@@ -403,7 +403,7 @@ def store_check_failures_job(spark: SparkSession, root: str) -> DataFrame:
     check (a ``check_name=`` folder each), and return them."""
     as_of = resolve_as_of(spark, None)
     failures = Q.check_failures(_staged(spark, root), R.stage_runs(_runs(spark, root)), as_of)
-    out = warehouse.new_root(spark, "check_failures")
+    out = warehouse.job_root(spark, "check_failures")
     warehouse.replace_table(failures, out, "check_failures", partition_by=["check_name"])
     return warehouse.read_table(spark, out, "check_failures").select("check_name", "model", "record_id")
 
@@ -481,6 +481,12 @@ def stored_run_log(spark: SparkSession, root: str, out: str | None) -> DataFrame
     return tables.pipeline_runs(spark, root)
 
 
+def append_prices(rows: DataFrame, out: str) -> None:
+    """Append raw price rows under ``out``, in a folder per extraction date."""
+    dated = rows.select(*P.RAW_COLUMNS).withColumn("extraction_date", F.to_date("extracted_at"))
+    warehouse.append_table(dated, out, "price_ticks_appended", partition_by=["extraction_date"])
+
+
 def ingest_landings(spark: SparkSession, root: str, landings: DataFrame, out: str, job_time=None, job_token=None):
     """Run the audited ingest of ``landings`` against the stores under ``out``:
     append accepted rows (partitioned by extraction date), publish the new
@@ -489,8 +495,7 @@ def ingest_landings(spark: SparkSession, root: str, landings: DataFrame, out: st
     token = job_token if job_token is not None else str(job_time)
     plan = ingest.ingest(landings, stored_prices(spark, root, out), job_time, token)
     results = plan.results
-    appended = plan.appended.withColumn("extraction_date", F.to_date("extracted_at"))
-    warehouse.append_table(appended, out, "price_ticks_appended", partition_by=["extraction_date"])
+    append_prices(plan.appended, out)
     run_log = ingest.apply_run_events(stored_run_log(spark, root, out), plan.run_events)
     warehouse.replace_table(run_log, out, "pipeline_runs")
     return results
@@ -498,18 +503,27 @@ def ingest_landings(spark: SparkSession, root: str, landings: DataFrame, out: st
 
 def ingest_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
     """Audited ingest of every landed response into a fresh store."""
-    out = warehouse.new_root(spark, "ingest")
+    out = warehouse.job_root(spark, "ingest")
     return ingest_landings(spark, root, _snapshots(spark, root), out)
 
 
-def load_prices(batch: DataFrame, stored: DataFrame, out: str, on_violation: str = "fail") -> DataFrame:
+def load_prices(
+    batch: DataFrame, stored: DataFrame, out: str, on_violation: str = "fail", job_time: AsOf = None
+) -> DataFrame:
     """Validate a batch of normalized price rows against the price table's
     constraints and append it under ``out``; return the violation counts.
 
     ``on_violation="fail"`` (the default) raises ``ConstraintViolation`` and
     appends nothing when any row breaks a constraint; ``"quarantine"`` stores
-    the violating rows in a quarantine table and appends the others."""
+    the violating rows in a quarantine table and appends the others. Appended
+    rows get an id made from their landing and key, and ``job_time`` (by
+    default now) as ``created_at``."""
     annotated = constraints.annotate(batch, stored).checkpoint()
+    valid = (
+        constraints.valid_rows(annotated)
+        .withColumn("id", ingest.key_uuid("landing_id", "symbol", "extracted_at"))
+        .withColumn("created_at", clock.ts_lit(job_time))
+    )
     counts = constraints.violation_counts(annotated)
     if on_violation == "fail":
         first = counts.limit(1).collect()
@@ -517,10 +531,10 @@ def load_prices(batch: DataFrame, stored: DataFrame, out: str, on_violation: str
             raise constraints.ConstraintViolation(
                 f"landing {first[0].landing_id}: {first[0].violating_rows} row(s) break {first[0].violation}"
             )
-        warehouse.append_table(constraints.valid_rows(annotated), out, "price_ticks_appended")
+        append_prices(valid, out)
     elif on_violation == "quarantine":
         warehouse.replace_table(constraints.violating_rows(annotated), out, "quarantine")
-        warehouse.append_table(constraints.valid_rows(annotated), out, "price_ticks_appended")
+        append_prices(valid, out)
     else:
         raise ValueError(f"on_violation must be 'fail' or 'quarantine', not {on_violation!r}")
     return counts
@@ -530,7 +544,7 @@ def enforce_constraints_job(spark: SparkSession, root: str) -> DataFrame:
     """Validate all normalized landings as one batch; quarantine violating
     rows and append the rest to a fresh store; return violation counts."""
     batch = snapshots.normalize_snapshots(_snapshots(spark, root))
-    out = warehouse.new_root(spark, "constraints")
+    out = warehouse.job_root(spark, "constraints")
     return load_prices(batch, tables.price_ticks(spark, root), out, on_violation="quarantine")
 
 
@@ -538,7 +552,7 @@ def upsert_run_log_job(spark: SparkSession, root: str) -> DataFrame:
     """Apply all run-log writes to the stored run log and store the result."""
     prepare(spark)
     merged = runlog.upsert_run_log(tables.pipeline_runs(spark, root), tables.run_events(spark, root))
-    out = warehouse.new_root(spark, "run_log")
+    out = warehouse.job_root(spark, "run_log")
     warehouse.replace_table(merged, out, "pipeline_runs")
     return warehouse.read_table(spark, out, "pipeline_runs")
 
@@ -546,7 +560,7 @@ def upsert_run_log_job(spark: SparkSession, root: str) -> DataFrame:
 def build_marts_job(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild staged tables and marts from the base tables into a fresh store."""
     prepare(spark)
-    out = warehouse.new_root(spark, "marts")
+    out = warehouse.job_root(spark, "marts")
     return marts.build_marts(
         spark, tables.price_ticks(spark, root), tables.pipeline_runs(spark, root), out, resolve_as_of(spark, None)
     )
@@ -591,6 +605,11 @@ def missing_coins_job(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.missing_coins(_snapshots(spark, root))
 
 
+def outlier_free_hourly_performance_job(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly performance mart without the ticks that ``price_outliers`` finds."""
+    return P.hourly_performance(audit.without_outliers(P.clean_prices(_raw(spark, root))))
+
+
 def price_outliers_job(spark: SparkSession, root: str) -> DataFrame:
     """Staged ticks priced over 100 times above or below their symbol's daily median."""
     return audit.price_outliers(_staged(spark, root))

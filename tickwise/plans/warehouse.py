@@ -4,7 +4,8 @@ A model is written in full to a fresh version folder; only after the write
 has committed is the version published, by creating an empty marker file
 whose name sorts after all earlier markers. Readers take the newest marker,
 so they see either the previous complete version or the new one, never a
-half-written table. Superseded versions are left in place for readers that
+half-written table. The marker holds the table's schema, so that a version
+without rows reads like any other. Superseded versions are left in place for readers that
 are still scanning them; their retention is a storage-lifecycle decision.
 
 The warehouse root defaults to a ``tickwise`` folder in the cluster's shared
@@ -15,11 +16,13 @@ machine-local folders are not shared between executors.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 MARKER = "_published-"
 
@@ -48,27 +51,57 @@ def new_root(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/tickwise/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def _publish(spark: SparkSession, table_dir: str, version: str) -> None:
-    """Publish ``version`` by creating an empty marker whose name sorts after
-    every earlier marker. Nothing is renamed or deleted, so a reader never
-    finds the table without a current version."""
-    now = time.time_ns() // 1000
-    fs, jpath = _hadoop_fs(spark, f"{table_dir}/{MARKER}{now:020d}-{version}")
-    fs.create(jpath, False).close()
+def job_root(spark: SparkSession, purpose: str) -> str:
+    """Where a job keeps its models: ``<tickwise.warehouse>/<purpose>`` if the
+    session names a warehouse, so that the next run replaces them and other
+    jobs find them; else a fresh folder."""
+    warehouse = spark.conf.get("tickwise.warehouse", None)
+    return f"{warehouse.rstrip('/')}/{purpose}" if warehouse else new_root(spark, purpose)
 
 
-def current_version(spark: SparkSession, root: str, table: str) -> str | None:
-    """Folder of the table's current version, or None if it was never written."""
+def write_marker(spark: SparkSession, path: str, schema: StructType) -> None:
+    """A new marker file at ``path`` that holds ``schema``."""
+    fs, jpath = _hadoop_fs(spark, path)
+    stream = fs.create(jpath, False)
+    try:
+        stream.write(bytearray(schema.json().encode()))
+    finally:
+        stream.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> StructType | None:
+    """The schema in the marker file at ``path``, if it has one."""
+    fs, jpath = _hadoop_fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return StructType.fromJson(json.loads(text)) if text else None
+
+
+def _publish(spark: SparkSession, table_dir: str, version: str, schema: StructType, stamp: int | None) -> None:
+    """Publish ``version`` by a marker whose name sorts by ``stamp``
+    (microseconds, by default now). Nothing is renamed or deleted, so a reader
+    never finds the table without a current version."""
+    stamp = stamp or time.time_ns() // 1000
+    write_marker(spark, f"{table_dir}/{MARKER}{stamp:020d}-{version}", schema)
+
+
+def current_marker(spark: SparkSession, root: str, table: str) -> str | None:
+    """Name of the marker of the table's current version, if there is one."""
     table_dir = f"{root}/{table}"
     fs, jpath = _hadoop_fs(spark, table_dir)
     if not fs.exists(jpath):
         return None
     names = [st.getPath().getName() for st in fs.listStatus(jpath)]
-    markers = sorted(n for n in names if n.startswith(MARKER))
-    if not markers:
-        return None
-    version = markers[-1][len(MARKER) + 21 :]
-    return f"{table_dir}/{version}"
+    return max((n for n in names if n.startswith(MARKER)), default=None)
+
+
+def current_version(spark: SparkSession, root: str, table: str) -> str | None:
+    """Folder of the table's current version, or None if it was never written."""
+    marker = current_marker(spark, root, table)
+    return marker and f"{root}/{table}/{marker[len(MARKER) + 21 :]}"
 
 
 def replace_table(
@@ -77,16 +110,19 @@ def replace_table(
     table: str,
     partition_by: list[str] | None = None,
     sort_within: list[str] | None = None,
+    stamp: int | None = None,
 ) -> str:
     """Write ``df`` as the new full version of ``table`` and publish it.
 
     ``partition_by`` lays files out by those columns (for example a date, so
     time-bounded reads prune folders); ``sort_within`` clusters rows inside
-    each file so Parquet min/max statistics skip row groups."""
+    each file so Parquet min/max statistics skip row groups. ``stamp`` orders
+    versions that are written at the same time: the newest counts."""
     spark = df.sparkSession
     version = f"v-{uuid.uuid4().hex}"
     path = f"{root}/{table}/{version}"
-    out = df
+    # Rows of one partition value meet in one task, unless there are many of them.
+    out = df.hint("rebalance", *partition_by) if partition_by else df
     order = [*(partition_by or []), *(sort_within or [])]
     if order:
         # Partition columns lead, so each task writes one file per partition
@@ -97,23 +133,24 @@ def replace_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    _publish(spark, f"{root}/{table}", version)
+    _publish(spark, f"{root}/{table}", version, df.schema, stamp)
     return path
 
 
 def append_table(df: DataFrame, root: str, table: str, partition_by: list[str] | None = None) -> None:
     """Append ``df`` to an append-only table (no versions; every file counts)."""
-    writer = df.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root}/{table}/data")
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode("append").partitionBy(*(partition_by or [])).parquet(f"{root}/{table}/data")
 
 
 def read_table(spark: SparkSession, root: str, table: str, schema=None) -> DataFrame | None:
     """Current version of a replaced table, or the data of an append-only
     table; None when neither exists."""
-    path = current_version(spark, root, table)
-    if path is None:
+    marker, path = current_marker(spark, root, table), current_version(spark, root, table)
+    if marker is not None:
+        schema = schema or read_marker(spark, f"{root}/{table}/{marker}")
+    else:
         fs, jpath = _hadoop_fs(spark, f"{root}/{table}/data")
         if not fs.exists(jpath):
             return None

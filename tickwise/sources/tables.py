@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.schemas import TABLE_SCHEMAS
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``<root>/<name>.parquet``
-    when that exists (a file or folder), else ``<root>/<name>``."""
-    candidate = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return os.path.join(root, name)
+    when that exists (a file or folder), else ``<root>/<name>``. The root's own
+    file system is asked, so it may be remote."""
+    root = root.rstrip("/")
+    candidate = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
+    fs = candidate.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{root}/{name}.parquet" if fs.exists(candidate) else f"{root}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,7 +24,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     plain ``spark.read.parquet`` with a fixed schema.
     """
     schema = TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(table_path(spark, root, name))
 
 
 def price_ticks(spark: SparkSession, root: str) -> DataFrame:

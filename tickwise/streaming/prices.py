@@ -12,19 +12,16 @@
 * ``stream_latest_prices`` is a native streaming aggregation keyed by
   symbol and date (``max_by`` in update mode); its state holds one row per
   symbol and day.
-* ``stream_tick_change`` keeps each symbol's last tick in
-  ``applyInPandasWithState`` and emits the change of every new tick.
+* ``stream_tick_change`` lands staged ticks by date; the changes follow from
+  the landed ticks when they are read, late ones included.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from tickwise import clock
 from tickwise.operators import prices as P
@@ -172,65 +169,22 @@ def read_latest_on(spark: SparkSession, out: str, as_of) -> DataFrame:
     return _as_latest(per_day.where(F.col("extraction_date") == F.lit(clock.utc_date(as_of))))
 
 
-TICK_CHANGE_SCHEMA = StructType(
-    [
-        StructField("price_id", StringType()),
-        StructField("symbol", StringType()),
-        StructField("extracted_at", TimestampType()),
-        StructField("price_usd", DoubleType()),
-        StructField("price_change_pct_from_previous", DoubleType()),
-    ]
-)
-TICK_STATE_SCHEMA = StructType(
-    [
-        StructField("last_micros", LongType()),
-        StructField("last_price_id", StringType()),
-        StructField("last_price", DoubleType()),
-    ]
-)
-
-
-def _tick_changes(key, frames, state):
-    """Per symbol: order the batch's ticks, continue from the kept last tick,
-    and give null for a tick that is not newer than it (a late tick)."""
-    batch = pd.concat(list(frames), ignore_index=True)
-    if batch.empty:
-        return
-    batch["micros"] = batch["extracted_at"].astype("int64") // 1000
-    batch = batch.sort_values(["micros", "price_id"], kind="stable")
-    last_micros, last_id, last_price = state.get if state.exists else (None, None, None)
-    if last_micros is None:
-        newer = pd.Series(True, index=batch.index)
-    else:
-        newer = (batch["micros"] > last_micros) | ((batch["micros"] == last_micros) & (batch["price_id"] > last_id))
-    fresh = batch[newer]
-    previous = fresh["price_usd"].shift(1)
-    if len(fresh):
-        previous.iloc[0] = float("nan") if last_price is None else last_price
-    batch["price_change_pct_from_previous"] = float("nan")
-    batch.loc[fresh.index, "price_change_pct_from_previous"] = (fresh["price_usd"] - previous) / previous * 100.0
-    if len(fresh):
-        tail = fresh.iloc[-1]
-        price = None if pd.isna(tail["price_usd"]) else float(tail["price_usd"])
-        state.update((int(tail["micros"]), str(tail["price_id"]), price))
-    yield batch[[f.name for f in TICK_CHANGE_SCHEMA.fields]]
-
-
-def tick_change_stream(ticks: DataFrame) -> DataFrame:
-    """Change of every staged tick from its symbol's previous tick, across
-    micro-batches, from per-symbol state (the last tick's time, id, price)."""
-    staged = P.clean_prices(ticks).select("price_id", "symbol", "extracted_at", "price_usd")
-    return staged.groupBy("symbol").applyInPandasWithState(
-        _tick_changes,
-        outputStructType=TICK_CHANGE_SCHEMA,
-        stateStructType=TICK_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+TICK_COLUMNS = ["price_id", "symbol", "extracted_at", "price_usd"]
+
 
+def tick_processor(out: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function: land the staged ticks of a batch by date."""
 
-def tick_change_processor(out: str) -> Callable[[DataFrame, int], None]:
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        ticks = P.clean_prices(batch).select(*TICK_COLUMNS, "extraction_date")
+        write_batch(ticks, out, batch_id, ["extraction_date"])
 
     return process
+
+
+def read_tick_changes(spark: SparkSession, out: str) -> DataFrame:
+    """Change of every landed tick from its symbol's previous one. It follows
+    from all ticks landed so far, so a late tick gets its change and corrects
+    that of the tick after it."""
+    landed = read_batches(spark, out).select(*TICK_COLUMNS)
+    return P.with_tick_change(landed).select(*TICK_COLUMNS, "price_change_pct_from_previous")
