@@ -24,18 +24,13 @@ def test_matches_reference_sql(spark, data_root, name, folder):
     assert problem is None, problem
 
 
-@pytest.mark.parametrize("lookback", [(1,), (None,), (1, None)])
-def test_recent_hours_with_any_lookback_steps(spark, data_root, lookback):
-    """The widening look-back for each symbol's previous hour gives the same
-    recent rows whatever the steps (a one-day step alone resolves only some
-    symbols, so it must still be followed by wider steps to be exact)."""
-    from tickwise.operators import prices, reports
+def test_recent_hours_equal_the_whole_mart(spark, data_root):
+    """The first recent hour of each symbol has the change from its last hour
+    before, however long ago that was."""
+    from tickwise.operators import prices
     from tickwise.sources import tables
 
-    root = f"{data_root}/sf0.01"
-    clean = prices.clean_prices(tables.price_ticks(spark, root))
-    start = "2026-03-29T23:59:59+00:00"
-    steps = lookback if lookback[-1] is None else lookback + (None,)
-    got = prices.hourly_performance_since(clean, start, steps)
+    clean = prices.clean_prices(tables.price_ticks(spark, f"{data_root}/sf0.01"))
+    got = prices.hourly_performance_since(clean, "2026-03-29T23:59:59+00:00")
     want = prices.hourly_performance(clean).where("extraction_hour >= timestamp'2026-03-30 00:00:00'")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

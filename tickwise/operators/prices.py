@@ -25,7 +25,6 @@ from tickwise.functions import (
     volatility_category,
 )
 from tickwise.operators.sequence import with_previous
-from tickwise.plans.warehouse import shared_dir
 
 STAGED_COLUMNS = [
     "price_id",
@@ -216,48 +215,22 @@ def hourly_performance(stg: DataFrame) -> DataFrame:
     return _performance(hourly_aggregates(stg))
 
 
-# Look-back steps, in days, for each symbol's last hour before a window;
-# None means all history. Each step reads only symbols still unresolved.
-LOOKBACK_DAYS = (7, None)
-
-
-def hourly_performance_since(
-    stg: DataFrame, start: str | datetime | int, lookback_days: tuple = LOOKBACK_DAYS
-) -> DataFrame:
-    """``hourly_performance(stg)`` restricted to hours at or after ``start``,
-    without aggregating older history.
+def hourly_performance_since(stg: DataFrame, start: str | datetime | int) -> DataFrame:
+    """``hourly_performance(stg)`` restricted to hours at or after ``start``.
 
     Only ticks from the first whole hour at or after ``start`` are
-    aggregated, plus each symbol's last observed hour before it, which
-    supplies the first in-window ``previous_hour_price``. That hour is looked
-    for in widening windows before ``start`` (a week, then all history), each
-    only for the symbols not found yet, so when every symbol ticked in the
-    week before, older history is not read; every time filter reaches the
-    scan."""
-    shared_dir(stg.sparkSession)
+    aggregated, plus those of each symbol's last hour before it, which
+    supplies the first ``previous_hour_price``. A symbol may have been silent
+    for long, so that hour is looked for in all history, of which only the
+    symbols and times are read; a stored hourly mart spares the search."""
     first_hour = clock.hour_ceiling_micros(clock.to_micros(start))
     start_lit = F.timestamp_micros(F.lit(first_hour))
     recent = stg.where(F.col("extracted_at") >= start_lit)
-    unresolved = recent.select("symbol").distinct()
-    boundaries = []
-    for i, days in enumerate(lookback_days):
-        older = stg.where(F.col("extracted_at") < start_lit)
-        if days is not None:
-            older = older.where(F.col("extracted_at") >= F.timestamp_micros(F.lit(first_hour - days * 86_400_000_000)))
-        hours = hourly_aggregates(older.join(unresolved, "symbol", "left_semi"))
-        last = hours.groupBy("symbol").agg(F.max("extraction_hour").alias("extraction_hour"))
-        found = hours.join(last, ["symbol", "extraction_hour"], "left_semi")
-        if i + 1 == len(lookback_days):
-            boundaries.append(found)
-            break
-        found = found.checkpoint()
-        boundaries.append(found)
-        unresolved = unresolved.join(found.select("symbol").distinct(), "symbol", "left_anti")
-        if unresolved.limit(1).count() == 0:
-            break
-    hourly = hourly_aggregates(recent)
-    for found in boundaries:
-        hourly = hourly.unionByName(found)
+    older = stg.where(F.col("extracted_at") < start_lit)
+    last = older.groupBy("symbol").agg(F.date_trunc("hour", F.max("extracted_at")).alias("extraction_hour"))
+    last = last.join(recent.select("symbol").distinct(), "symbol", "left_semi")
+    needed = recent.unionByName(older.join(last, ["symbol", "extraction_hour"], "left_semi").select(recent.columns))
+    hourly = hourly_aggregates(needed)
     return _performance(hourly).where(F.col("extraction_hour") >= start_lit)
 
 

@@ -16,7 +16,7 @@ from tickwise.operators.health import HOUR
 def recent_hourly_performance(
     hourly: DataFrame, as_of: str | datetime | int | None = None, hours: int = 48
 ) -> DataFrame:
-    """Hourly performance rows of the last ``hours`` hours, newest first."""
+    """Hourly performance rows of the last ``hours`` hours."""
     start = clock.to_micros(as_of) - hours * HOUR
     recent = hourly.where(F.col("extraction_hour") >= F.timestamp_micros(F.lit(start)))
     if "extraction_date" in hourly.columns:  # a stored mart: prune date folders too
@@ -33,7 +33,6 @@ def recent_hourly_performance(
             "volatility_category",
             "data_quality_score",
         )
-        .orderBy(F.col("extraction_hour").desc())
     )
 
 
@@ -144,8 +143,7 @@ def hourly_change_quartiles_approx(hourly: DataFrame, accuracy: int = 10_000) ->
 
 
 def recent_run_monitoring(monitoring: DataFrame, as_of: str | datetime | int | None = None) -> DataFrame:
-    """Monitoring rows of ``as_of``'s date and the seven dates before, newest
-    date first, then by stage."""
+    """Monitoring rows of ``as_of``'s date and the seven dates before."""
     first = clock.utc_date(as_of) - timedelta(days=7)
     return (
         monitoring.where(F.col("run_date") >= F.lit(first))
@@ -159,7 +157,6 @@ def recent_run_monitoring(monitoring: DataFrame, as_of: str | datetime | int | N
             "success_rate_pct",
             "latest_run_status",
         )
-        .orderBy(F.col("run_date").desc(), F.col("stage").asc())
     )
 
 
@@ -193,7 +190,7 @@ def daily_records_processed(recent_monitoring: DataFrame) -> DataFrame:
 
 
 def recent_quality_metrics(hourly: DataFrame, as_of: str | datetime | int | None = None) -> DataFrame:
-    """Hourly quality scores of the last seven days with their class, newest first."""
+    """Hourly quality scores of the last seven days with their class."""
     start = clock.to_micros(as_of) - 7 * 24 * HOUR
     return (
         hourly.where(F.col("extraction_hour") >= F.timestamp_micros(F.lit(start)))
@@ -205,7 +202,6 @@ def recent_quality_metrics(hourly: DataFrame, as_of: str | datetime | int | None
             "total_records",
             quality_category("data_quality_score").alias("quality_category"),
         )
-        .orderBy(F.col("extraction_hour").desc())
     )
 
 

@@ -179,25 +179,30 @@ def duration_degradation_job(spark: SparkSession, root: str) -> DataFrame:
     return R.duration_degradation(run_monitoring_df(spark, root))
 
 
-def recent_run_monitoring_job(spark: SparkSession, root: str) -> DataFrame:
-    """Monitoring of the evaluation date and the seven dates before, newest first."""
+def _recent_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Monitoring of the evaluation date and the seven dates before."""
     as_of = resolve_as_of(spark, None)
     return RP.recent_run_monitoring(run_monitoring_df(spark, root, as_of), as_of)
 
 
+def recent_run_monitoring_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monitoring of the evaluation date and the seven dates before, newest first."""
+    return _recent_runs(spark, root).orderBy(F.col("run_date").desc(), F.col("stage").asc())
+
+
 def recent_runs_top_job(spark: SparkSession, root: str) -> DataFrame:
     """The ten most recent daily stage rows of the monitoring."""
-    return RP.recent_runs_top(recent_run_monitoring_job(spark, root))
+    return RP.recent_runs_top(_recent_runs(spark, root))
 
 
 def success_rate_by_stage_job(spark: SparkSession, root: str) -> DataFrame:
     """Mean daily success rate per stage over the recent monitoring window."""
-    return RP.success_rate_by_stage(recent_run_monitoring_job(spark, root))
+    return RP.success_rate_by_stage(_recent_runs(spark, root))
 
 
 def daily_records_processed_job(spark: SparkSession, root: str) -> DataFrame:
     """Records processed per date across stages over the recent window."""
-    return RP.daily_records_processed(recent_run_monitoring_job(spark, root))
+    return RP.daily_records_processed(_recent_runs(spark, root))
 
 
 # --- health and alerts ----------------------------------------------------------
@@ -275,24 +280,37 @@ def alert_feed_job(spark: SparkSession, root: str) -> DataFrame:
 # --- dashboard reports ----------------------------------------------------------
 
 
+def stored_hourly_mart(spark: SparkSession) -> DataFrame | None:
+    """The hourly mart in the session's warehouse, in folders by date; None
+    without a warehouse or before the mart was first built."""
+    if not spark.conf.get("tickwise.warehouse", None):
+        return None
+    return warehouse.read_table(spark, warehouse.job_root(spark, "hourly_performance"), "hourly_performance")
+
+
 def recent_hourly_df(spark: SparkSession, root: str, as_of: AsOf = None, hours: int = 48) -> DataFrame:
-    """Recent hourly performance, aggregating only the recent ticks plus each
-    symbol's last earlier hour (see ``hourly_performance_since``)."""
+    """Recent hourly performance: from the stored hourly mart if there is one,
+    else from the ticks (see ``hourly_performance_since``)."""
+    prepare(spark)
     as_of = resolve_as_of(spark, as_of)
-    start = clock.to_micros(as_of) - hours * H.HOUR
-    hourly = P.hourly_performance_since(P.clean_prices(_raw(spark, root)), start)
+    hourly = stored_hourly_mart(spark)
+    if hourly is None:
+        start = clock.to_micros(as_of) - hours * H.HOUR
+        hourly = P.hourly_performance_since(P.clean_prices(_raw(spark, root)), start)
     return RP.recent_hourly_performance(hourly, as_of, hours)
 
 
 def recent_hourly_performance_job(spark: SparkSession, root: str) -> DataFrame:
     """Hourly performance of the last 48 hours, newest first."""
-    return recent_hourly_df(spark, root)
+    return recent_hourly_df(spark, root).orderBy(F.col("extraction_hour").desc())
 
 
 def _watched_recent(spark: SparkSession, root: str) -> DataFrame:
-    """Recent hourly performance of the watch list's symbols."""
+    """Recent hourly performance of the watch list's symbols, written once
+    because the reports read it several times."""
     watch = RP.watch_list(tables.assets(spark, root))
-    return RP.filter_symbols(recent_hourly_df(spark, root), watch)
+    warehouse.shared_dir(spark)
+    return RP.filter_symbols(recent_hourly_df(spark, root), watch).checkpoint()
 
 
 def avg_volatility_by_symbol_job(spark: SparkSession, root: str) -> DataFrame:
@@ -318,14 +336,14 @@ def hourly_change_quartiles_approx_job(spark: SparkSession, root: str) -> DataFr
 def recent_quality_df(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Hourly quality scores of the last seven days with their class."""
     as_of = resolve_as_of(spark, as_of)
-    start = clock.to_micros(as_of) - 7 * 24 * H.HOUR
-    hourly = P.hourly_performance_since(P.clean_prices(_raw(spark, root)), start)
-    return RP.recent_quality_metrics(hourly, as_of)
+    first_hour = clock.hour_ceiling_micros(clock.to_micros(as_of) - 7 * 24 * H.HOUR)
+    ticks = P.clean_prices(_raw(spark, root)).where(F.col("extracted_at") >= F.timestamp_micros(F.lit(first_hour)))
+    return RP.recent_quality_metrics(P.hourly_performance(ticks), as_of)
 
 
 def recent_quality_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     """Hourly quality scores of the last seven days, newest first."""
-    return recent_quality_df(spark, root)
+    return recent_quality_df(spark, root).orderBy(F.col("extraction_hour").desc())
 
 
 def quality_kpis_job(spark: SparkSession, root: str) -> DataFrame:
