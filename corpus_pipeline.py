@@ -58,7 +58,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens in training sequences, one row per piece."""
-    return packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k"))
 
 
 STAGES = [

@@ -27,7 +27,7 @@ from tickwise.llm.words import slices, words_of
 from tickwise.llm.wrappers import main_text
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
-RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+VOCABULARY_FILES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
 VOCABULARY = [f"w{k}" for k in range(3000)]
 
 
@@ -45,7 +45,7 @@ def texts():
         for _ in range(k % 6):
             words[rng.randrange(len(words))] = "changed"
         out.append(" ".join(words))
-    return out + [out[0], out[0].upper(), "", None, " \n ", "é Ünï x", made_up_text(rng, 40_000)]
+    return out + [out[0], out[0].upper(), "", None, " \n ", "é Ünï x", "one <|endoftext|>two", made_up_text(rng, 40_000)]
 
 
 @pytest.fixture(scope="module")
@@ -153,7 +153,7 @@ def test_quality_learns_held_out_labels(spark):
 def test_packing_is_a_round_trip(documents, texts):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    pieces = packed(documents, RANKS).toPandas()
+    pieces = packed(documents, VOCABULARY_FILES).toPandas()
     for doc_id, own in pieces[pieces.doc_id != 3].dropna(subset="doc_id").groupby("doc_id"):
         ids = tokenizer.encode(texts[int(doc_id)] or "", add_special_tokens=False).ids + [END]
         own = own.sort_values("start")
@@ -236,7 +236,7 @@ def test_main_text_without_an_article_element(spark):
 
 def test_empty_tables_give_no_rows(spark, documents):
     none = documents.limit(0)
-    assert near_duplicates(none).isEmpty() and backoff_scores(none).isEmpty() and packed(none, RANKS).isEmpty()
+    assert near_duplicates(none).isEmpty() and backoff_scores(none).isEmpty() and packed(none, VOCABULARY_FILES).isEmpty()
     assert sharded(document_records(none), 3).isEmpty() and without_repeated_runs(none).isEmpty()
     assert with_fingerprint(none, lexicon(none)).isEmpty()
     items = spark.createDataFrame([], "item_id long, text string")

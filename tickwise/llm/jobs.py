@@ -48,8 +48,8 @@ def corpus_likelihood(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each document's tokens lie in the training sequences."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packed(read_corpus(spark, root, "documents"), ranks, with_ids=False).drop("ids")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return packed(read_corpus(spark, root, "documents"), vocabulary, with_ids=False).drop("ids")
 
 
 def unrepeated_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ shuffled and memory holds one round of sequences.
 from __future__ import annotations
 
 import base64
+import json
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -48,11 +49,11 @@ class Piece(NamedTuple):
 
 
 @lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """Byte-level BPE of a rank file's content. Special tokens in a text are
-    ordinary text."""
+def encoding(ranks: bytes, settings: bytes) -> tiktoken.Encoding:
+    """Byte-level BPE of the ranks, with the special tokens of the settings."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+    special = {token["content"]: token["id"] for token in json.loads(settings)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens=special)
 
 
 def pack(pieces: list[Piece], tiers: tuple[int, ...] = TIERS) -> tuple[list[list[Piece]], list[Piece]]:
@@ -120,7 +121,7 @@ _PACKED = (
 )
 
 
-def packed(documents: DataFrame, ranks_file: str, with_ids: bool = True) -> DataFrame:
+def packed(documents: DataFrame, vocabulary: str, with_ids: bool = True) -> DataFrame:
     """Packs ``documents(doc_id, text)``; one row per piece.
 
     ``doc_id, start, length`` say which tokens of a document a piece holds,
@@ -129,12 +130,15 @@ def packed(documents: DataFrame, ranks_file: str, with_ids: bool = True) -> Data
     lies, ``sequence_length`` and ``step_id`` describe the sequence. ``ids``
     holds the tokens themselves, or null if not ``with_ids``. A null or empty
     text is its end id alone; repeated rows are packed again; a null doc_id
-    stays null; other columns are ignored. ``ranks_file`` is a vocabulary in
-    tiktoken's format, read once on the driver."""
-    ranks = documents.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
+    stays null; other columns are ignored. ``vocabulary`` is the path of two
+    files without their suffixes, ``.tiktoken`` with the ranks and ``.json`` with
+    the special tokens, read once on the driver. A special token that a text
+    spells out becomes its one id."""
+    files = [Path(vocabulary + suffix).read_bytes() for suffix in (".tiktoken", ".json")]
+    files = documents.sparkSession.sparkContext.broadcast(files)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks.value).encode_to_numpy
+        encode = encoding(*files.value).encode_to_numpy
         base = TaskContext.get().partitionId() << 33
         made = made_steps = waiting = 0
         whole: list[list[Piece]] = []
@@ -162,7 +166,7 @@ def packed(documents: DataFrame, ranks_file: str, with_ids: bool = True) -> Data
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), np.uint32(END))
+                ids = np.append(encode(text.as_py() or "", allowed_special="all"), np.uint32(END))
                 piece = Piece(doc_id, 0, ids, len(ids))
                 waiting += len(ids)
                 while len(piece.ids) >= TIERS[0]:
