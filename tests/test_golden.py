@@ -1,13 +1,14 @@
 """Small hand-built cases with known answers, including odd rows
 (padded and lower-case symbols, zero and negative values, nulls)."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tickwise.operators import alerts, market, prices, quality, runs
+from tickwise.operators import alerts, audit, health, market, prices, quality, reports, runs
 from tickwise.schemas import PIPELINE_RUNS, PRICE_TICKS
+from tickwise.sources import snapshots
 
 AS_OF = "2024-01-02T12:30:00+00:00"
 
@@ -190,8 +191,6 @@ def test_operators_accept_empty_input(spark):
     [(30, True, "healthy"), (180, True, "unhealthy"), (30, False, "warning"), (60 * 30, False, "warning")],
 )
 def test_health_statuses(spark, run_log, tick_age_minutes, with_runs, status):
-    from tickwise.operators import health
-
     at = datetime(2024, 1, 2, 12, 30) - timedelta(minutes=tick_age_minutes)
     raw = spark.createDataFrame([_tick(1, "BTC", 1.0, 1.0, 1.0, 1.0, 1, at)], PRICE_TICKS)
     logs = run_log if with_runs else spark.createDataFrame([], PIPELINE_RUNS)
@@ -208,3 +207,118 @@ def test_health_job_reports_errors(spark, tmp_path):
 
     report = jobs.ingest_health_job(spark, str(tmp_path / "missing")).first()
     assert report.status == "error" and report.error
+
+
+def _hourly(spark, rows):
+    """Made-up hourly rows; the columns that a case leaves out are null."""
+    names = ["symbol", "extraction_hour", "avg_volume_24h", "hourly_change_pct", "data_quality_score", "total_records"]
+    rows = [(r["symbol"], r.get("name", r["symbol"]), 1.0, *[r.get(n) for n in names[1:]]) for r in rows]
+    return spark.createDataFrame(
+        rows,
+        "symbol string, crypto_name string, avg_price_usd double, extraction_hour timestamp, avg_volume_24h double, "
+        "hourly_change_pct double, data_quality_score double, total_records long",
+    )
+
+
+def test_volume_spikes_compare_with_the_day_before(spark):
+    volumes = [
+        ("A", d(0), 10.0),
+        ("A", d(1), 20.0),  # twice the mean is no spike yet
+        ("A", d(2), 31.0),
+        ("A", d(2, day=3), 60.0),  # the same hour of the day before still counts
+        ("A", d(3, day=3), 200.0),
+        ("A", d(4, day=3), None),
+        ("B", d(0), 0.0),
+        ("B", d(1), 5.0),  # nothing to compare with
+    ]
+    hourly = _hourly(spark, [{"symbol": s, "name": f"{s}{h.hour}", "extraction_hour": h, "avg_volume_24h": v} for s, h, v in volumes])
+    found = {(r.symbol, r.extraction_hour): (r.baseline_volume, r.ratio) for r in market.volume_spikes(hourly).collect()}
+    assert found == {("A", d(2)): (15.0, 31 / 15), ("A", d(3, day=3)): (60.0, 200 / 60)}
+
+
+def test_duration_degradation_compares_with_the_week_before(spark):
+    days = [(1, 10.0), (8, 15.1), (9, 15.2), (16, None), (17, 40.0)]
+    monitoring = spark.createDataFrame(
+        [("load", date(2024, 3, day), seconds) for day, seconds in days], "stage string, run_date date, avg_duration_seconds double"
+    )
+    found = [tuple(r) for r in runs.duration_degradation(monitoring).collect()]
+    # the last day has only a null in the week before it
+    assert found == [("load", date(2024, 3, 8), 15.1, 10.0)]
+
+
+def test_rank_changes_look_at_the_tick_just_before(spark):
+    ticks = [("1", d(9), 1), ("2", d(9), 2), ("3", d(9, 5), None), ("4", d(9, 10), 1), ("5", d(9, 10), 1), ("6", d(1, day=5), 3)]
+    staged = spark.createDataFrame([(i, "A", at, rank) for i, at, rank in ticks], "price_id string, symbol string, extracted_at timestamp, market_cap_rank int")
+    found = {(r.price_id, r.previous_rank, r.market_cap_rank) for r in prices.rank_changes(staged).collect()}
+    assert found == {("2", 1, 2), ("6", 1, 3)}
+
+
+def test_hourly_change_histogram_shares_its_bins(spark):
+    values = [("A", 0.0), ("A", 5.0), ("A", 10.0), ("B", 10.0), ("B", 2.4), ("B", 2.0), ("B", None)]
+    hourly = _hourly(spark, [{"symbol": s, "hourly_change_pct": v} for s, v in values])
+    found = {tuple(r) for r in reports.hourly_change_histogram(hourly, bins=4).collect()}
+    assert found == {("A", 1, 0.0, 2.5, 1), ("A", 3, 5.0, 7.5, 1), ("A", 4, 7.5, 10.0, 1), ("B", 4, 7.5, 10.0, 1), ("B", 1, 0.0, 2.5, 2)}
+    alike = reports.hourly_change_histogram(hourly.where("hourly_change_pct = 10")).collect()
+    assert {(r.symbol, r.bin, r["count"]) for r in alike} == {("A", 1, 1), ("B", 1, 1)}
+
+
+def test_hourly_change_box(spark):
+    values = [("A", v) for v in (4.0, 1.0, 100.0, 2.0, 3.0, None)] + [("B", 5.0), ("B", 6.0), ("C", None)]
+    hourly = _hourly(spark, [{"symbol": s, "hourly_change_pct": v} for s, v in values])
+    found = {tuple(r) for r in reports.hourly_change_box(hourly).collect()}
+    assert found == {("A", 5, 2.0, 3.0, 4.0, 1.0, 4.0, 1), ("B", 2, 5.25, 5.5, 5.75, 5.0, 6.0, 0)}
+
+
+def test_top_asset_history_has_all_hours_and_names(spark):
+    hourly = _hourly(spark, [{"symbol": s, "name": n, "extraction_hour": d(1, day=k)} for s, n, k in [("A", "x", 1), ("A", "y", 9), ("B", "z", 1)]])
+    top = spark.createDataFrame([("A",)], "symbol string")
+    found = {tuple(r) for r in market.top_asset_history(hourly, top).collect()}
+    assert found == {("A", "x", d(1, day=1), 1.0), ("A", "y", d(1, day=9), 1.0)}
+
+
+def test_run_overview(spark, run_log):
+    assert tuple(runs.run_overview(runs.stage_runs(run_log)).first()) == ("stopped", 60.0, 40.375, 15)
+    assert runs.run_overview(runs.stage_runs(run_log.where("run_id <> 'r3'"))).first().state == "running"
+    assert tuple(runs.run_overview(runs.stage_runs(run_log.limit(0))).first()) == (None, None, None, None)
+
+
+def test_system_status(raw):
+    status = health.system_status(raw, AS_OF).first()
+    assert (status.total_records, status.unique_symbols, status.avg_price) == (4, 3, pytest.approx(60.525))
+    assert (status.latest_extraction, status.minutes_since_last, status.status) == (d(12, 10), 20.0, "Healthy")
+    assert health.system_status(raw, "2024-01-02T14:10:00+00:00").first().status == "Healthy"
+    assert health.system_status(raw, "2024-01-02T14:10:01+00:00").first().status == "Unhealthy"
+    assert tuple(health.system_status(raw.limit(0), AS_OF).first()) == (0, 0, 0.0, None, 9999.0, "Unhealthy")
+
+
+def test_quality_summaries_weigh_hours_equally(spark):
+    scores = [("A", d(9), 100.0, 40), ("A", d(9, day=1), 50.0, 2), ("B", d(9), 60.0, 5), ("B", d(9) - timedelta(days=8), 0.0, 7)]
+    hourly = _hourly(spark, [{"symbol": s, "extraction_hour": h, "data_quality_score": q, "total_records": n} for s, h, q, n in scores])
+    recent = reports.recent_quality_metrics(hourly, AS_OF)
+    assert tuple(reports.quality_kpis(recent).first()) == (70.0, pytest.approx(100 / 3), 47)
+    assert {tuple(r) for r in reports.daily_quality_trend(recent).collect()} == {(date(2024, 1, 2), 80.0), (date(2024, 1, 1), 50.0)}
+    assert {tuple(r) for r in reports.quality_by_symbol(recent).collect()} == {("A", 75.0), ("B", 60.0)}
+    assert tuple(reports.quality_kpis(recent.limit(0)).first()) == (None, None, None)
+
+
+def test_audits_of_symbols(spark, raw):
+    spellings = {r.symbol: (r.rows, r.raw_spellings) for r in audit.symbol_spellings(raw).collect()}
+    assert spellings == {"BTC": (4, 2), "ETH": (3, 1), "ADA": (1, 1), "DOT": (1, 1)}
+    staged = prices.clean_prices(raw)
+    assets = spark.createDataFrame(
+        [("BTC", "b", True), ("ETH", "e", True), ("DOT", "d", True), ("NEW", "n", True), ("OLD", "o", False)],
+        "symbol string, name string, tracked boolean",
+    )
+    assert [tuple(r) for r in audit.unknown_symbols(staged, assets).collect()] == [("ADA", 1, d(12), d(12))]
+    # the newest valid ticks are BTC 12:00, ETH 11:40 and DOT 23:59 the day before
+    stale = {r.symbol: r.hours_since for r in audit.stale_assets(staged, assets, "2024-01-02T13:40:00+00:00").collect()}
+    assert stale == {"DOT": pytest.approx(13 + 41 / 60), "NEW": None}
+    gaps = [tuple(r) for r in audit.collection_gaps(staged).collect()]
+    assert gaps == [("BTC", d(10), d(11), 2)]
+
+
+def test_missing_coins(spark):
+    # Made-up API responses.
+    landings = [(1, "a,b,c", 200, '[{"id":"b"}]'), (2, "a", 500, "[]"), (3, "a", 200, '[{"id":'), (4, "a", 200, "[]"), (5, "a", 200, '[{"id":"a"}]')]
+    table = spark.createDataFrame([(i, ids, status, d(9), body) for i, ids, status, body in landings], "landing_id long, requested_ids string, http_status int, extracted_at timestamp, payload string")
+    assert {(r.landing_id, r.asset_key) for r in snapshots.missing_coins(table).collect()} == {(1, "a"), (1, "c"), (4, "a")}

@@ -55,13 +55,13 @@ def test_ingest_stream_survives_a_first_batch_of_failures(spark, data_root, tmp_
     root = f"{data_root}/sf0.001"
     landings = tables.market_snapshots(spark, root)
     folder = str(tmp_path / "market_snapshots.parquet")
-    prices_, runs = tables.price_ticks(spark, root), tables.pipeline_runs(spark, root)
+    prices_ = tables.price_ticks(spark, root)
     seen = 0
     for part in (landings.where("http_status <> 200"), landings.where("http_status = 200").limit(5)):
         part.coalesce(1).write.mode("append").parquet(folder)
         seen += part.count()
         stream = read_stream(spark, str(tmp_path), "market_snapshots", 1)
-        stream_jobs.start_ingest(spark, stream, prices_, runs, str(tmp_path / "out"), interval=None).awaitTermination()
+        stream_jobs.start_ingest(spark, stream, prices_, str(tmp_path / "out"), interval=None).awaitTermination()
         assert stream_jobs.SP.read_ingest_results(spark, str(tmp_path / "out")).count() == seen
 
 
