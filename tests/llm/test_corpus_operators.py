@@ -79,6 +79,23 @@ def test_near_duplicates_equal_all_pairs(documents, texts):
             assert (row.n_shingles, row.component_id, row.kept) == expected
 
 
+def test_copies_that_were_each_edited_elsewhere_are_one_group(spark, monkeypatch):
+    """Made-up copies that resemble the original, but not each other."""
+    rng = random.Random(8)
+    original = rng.sample(VOCABULARY, 200)
+    copies = []
+    for k in range(400):
+        copy = list(original)
+        for at in rng.sample(range(5, 195, 10), 3):
+            copy[at + rng.randrange(5)] = f"edit{k}"
+        copies.append(" ".join(copy))
+    rows = [*enumerate(copies), (400, " ".join(original))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for block in (1000, 150):
+        monkeypatch.setattr("tickwise.llm.near_duplicates.BLOCK", block)
+        assert {r.component_id for r in near_duplicates(table).collect()} == {0}
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(1).sample(range(200), 200)
     links = spark.createDataFrame([*zip(order, order[1:]), (500, 501), (501, 501), (None, 3)], "a long, b long")

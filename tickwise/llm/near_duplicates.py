@@ -5,9 +5,12 @@ gets a MinHash signature, and the forest keeps the classes in several sorted
 orders, each by its own part of the signature. Classes next to each other in
 an order have the longest common prefixes there, so they are the candidates:
 where many classes resemble each other the neighbours agree to a great depth,
-elsewhere a short prefix is enough. Candidates per class are bounded by the
-number of orders, however large a group of copies is; links between all its
-members follow by transitivity. Every link is confirmed on the full sets.
+elsewhere a short prefix is enough. That links most groups of copies, but not
+copies of one text that were each edited in another place: they resemble the
+text more than each other, and it is a neighbour of few. So where more classes
+share a prefix than neighbours reach, and links do not tie them all yet, they
+are compared in blocks, each with every other. Every link is confirmed on the
+full sets.
 """
 
 from __future__ import annotations
@@ -31,6 +34,10 @@ NEIGHBOURS = 4
 #: and their signatures' one-bit digests differ in fewer bits than this many
 #: standard deviations above the mean of a pair at the threshold.
 DEVIATIONS = 4.5
+#: Classes, and shingles in them, in a block of those that share a prefix.
+BLOCK, BLOCK_SHINGLES = 1_000, 1_000_000
+#: Shingles whose places in a block are compared at a time.
+_COLUMNS = 4_096
 
 _ROUNDS = 8
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, _ROUNDS + VALUES, dtype=np.uint64)
@@ -202,6 +209,127 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float)
     return both.mapInArrow(compare, "a long, b long")
 
 
+def _facing(batch: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the two blocks that meet, which may be the same one."""
+    if not batch.num_rows or batch.column("i")[0].as_py() == batch.column("j")[0].as_py():
+        return np.arange(batch.num_rows), np.arange(batch.num_rows)
+    block = batch.column("block").to_numpy()
+    first = block == batch.column("i")[0].as_py()
+    return np.flatnonzero(first), np.flatnonzero(~first)
+
+
+def _similar_digests(rows: pa.Table, similarity: float) -> pa.Table:
+    """The rows of two blocks that may have a link to another component."""
+    left, right = _facing(rows)
+    component, n = rows.column("component").to_numpy(), rows.column("n").to_numpy()
+    digest = np.frombuffer(b"".join(rows.column("digest").to_pylist()), np.uint64).reshape(len(n), -1)
+    bits = np.zeros((len(left), len(right)), np.int16)
+    for word in digest.T:
+        bits += np.bitwise_count(word[left][:, None] ^ word[right][None, :])
+    low, high = np.minimum.outer(n[left], n[right]), np.maximum.outer(n[left], n[right])
+    near = (bits <= most_different_bits(similarity)) & (low >= similarity * high * (1 - 1e-12))
+    near &= component[left][:, None] != component[right][None, :]
+    found = np.union1d(left[near.any(axis=1)], right[near.any(axis=0)])
+    return rows.select(["at", "i", "j", "block", "node", "component"]).take(pa.array(found))
+
+
+def _similar_sets(rows: pa.Table, size: int, similarity: float) -> pa.Table:
+    """Links between components among the rows of two blocks: not all, but
+    enough to tie whatever they tie."""
+    left, right = _facing(rows)
+    component, node = rows.column("component").to_numpy(), rows.column("node").to_numpy()
+    sets = [shingles_of(t, size) for t in slices(rows.column("text"))]
+    counts = np.concatenate([np.diff(s.first) for s in sets])
+    row = np.repeat(np.arange(len(counts)), counts)
+    _, shingle, held = np.unique(np.concatenate([s.hashes for s in sets]), return_inverse=True, return_counts=True)
+    # A shingle of one row only is in no intersection.
+    order = np.argsort(shingle, kind="stable")
+    order = order[held[shingle[order]] > 1]
+    row, shingle = row[order], (np.cumsum(held > 1) - 1)[shingle[order]]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int((held > 1).sum()), _COLUMNS):
+        a, b = np.searchsorted(shingle, [start, start + _COLUMNS])
+        holds = np.zeros((len(counts), _COLUMNS), np.float32)
+        holds[row[a:b], shingle[a:b] - start] = 1
+        common += holds[left] @ holds[right].T
+    common = common.astype(np.int64)
+    union = counts[left][:, None] + counts[right][None, :] - common
+    linked = np.zeros((len(counts), len(counts)), bool)
+    linked[np.ix_(left, right)] = (10**6 * common >= round(similarity * 10**6) * union) & (
+        component[left][:, None] != component[right][None, :]
+    )
+    linked |= linked.T
+    links, new = [], linked.any(axis=1)
+    while new.any():
+        todo = [int(np.argmax(new))]
+        new[todo[0]] = False
+        while todo:
+            k = todo.pop()
+            reached = np.flatnonzero(linked[k] & new)
+            new[reached] = False
+            todo += reached.tolist()
+            links += [(k, m) for m in reached.tolist()]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": node[a], "b": node[b]})
+
+
+def _links_in_crowds(classes: DataFrame, groups: DataFrame, documents: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links between different ``groups`` among classes that share a prefix
+    with more others than its neighbours."""
+    prefix = lambda k: F.xxhash64(F.lit(k), F.substring("keys", 2 * DEPTH * k + 1, 2 * SHALLOWEST))
+    ties = groups.select(F.col("node").alias("doc_id"), "component").hint("merge")
+    members = classes.join(ties, "doc_id", "left").select(
+        F.explode(F.array(*[prefix(k) for k in range(ORDERS)])).alias("at"),
+        F.col("doc_id").alias("node"),
+        F.col("n_shingles").alias("n"),
+        F.coalesce("component", "doc_id").alias("component"),
+    )
+    parts = members.groupBy("at", "component").agg(F.count("*").alias("rows"), F.sum("n").alias("n"))
+    blocks = lambda rows, n: F.ceil(F.greatest(rows / BLOCK, n / BLOCK_SHINGLES)).cast("int")
+    largest = F.max(F.struct("rows", "n", "component"))
+    crowds = (
+        parts.groupBy("at")
+        .agg(F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.count("*").alias("parts"), largest.alias("most"))
+        .where((F.col("rows") > NEIGHBOURS + 1) & (F.col("parts") > 1))
+        .withColumn("whole", blocks(F.col("rows"), F.col("n")) == 1)
+        # The largest component's own rows need not meet each other.
+        .select(
+            "at",
+            F.when(~F.col("whole"), F.col("most.component")).alias("main"),
+            F.when(F.col("whole"), 1)
+            .otherwise(blocks(F.col("rows") - F.col("most.rows"), F.col("n") - F.col("most.n")))
+            .alias("others"),
+            F.when(F.col("whole"), 0).otherwise(blocks(F.col("most.rows"), F.col("most.n"))).alias("mains"),
+        )
+    )
+    in_main = F.col("component").eqNullSafe(F.col("main"))
+    salt = F.xxhash64("node")
+    block = F.when(in_main, F.col("others") + F.pmod(salt, F.col("mains"))).otherwise(F.pmod(salt, F.col("others")))
+    meets = F.sequence(F.lit(0), F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1)
+    digests = classes.select(F.col("doc_id").alias("node"), "digest").hint("merge")
+    dealt = (
+        members.join(crowds.hint("merge"), "at")
+        .select("at", "node", "n", "component", block.cast("int").alias("block"), meets.alias("meets"))
+        .join(digests, "node")
+        .select("*", F.explode("meets").alias("other"))
+        .select("at", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "n", "component", "digest")
+    )
+    pair = ["at", "i", "j"]
+    near = stored(
+        dealt.groupBy(*pair).applyInArrow(
+            lambda rows: _similar_digests(rows, similarity), "at long, i int, j int, block int, node long, component long"
+        ),
+        "crowds",
+    )
+    texts = documents.join(near.select(F.col("node").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
+    texts = texts.select(F.col("doc_id").alias("node"), "text")
+    return (
+        near.join(texts.hint("merge"), "node")
+        .groupBy(*pair)
+        .applyInArrow(lambda rows: _similar_sets(rows, size, similarity), "a long, b long")
+    )
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Class of near-duplicates of each row of ``documents(doc_id, text)``.
 
@@ -224,7 +352,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: fl
     usable = signed.where("doc_id is not null and n_shingles > 0")
     same = ["set_a", "set_b", "n_shingles"]
     first = usable.groupBy(*same).agg(F.min("doc_id").alias("doc_id"))
-    classes = usable.join(first, [*same, "doc_id"], "left_semi").dropDuplicates([*same, "doc_id"])
+    classes = stored(usable.join(first, [*same, "doc_id"], "left_semi").dropDuplicates([*same, "doc_id"]), "classes")
     pairs = stored(_candidates(classes, similarity), "pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # The candidates grow with the corpus, so they are never broadcast.
@@ -242,7 +370,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: fl
         .join(of("b"), "b", "left")
         .where("coalesce(a_group, a) <> coalesce(b_group, b)")
     )
-    links = links.unionByName(_confirmed(apart, texts, shingle_words, similarity))
+    groups = components(links.unionByName(_confirmed(apart, texts, shingle_words, similarity)), "a", "b")
+    crowded = _links_in_crowds(classes, groups, documents, shingle_words, similarity)
+    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(crowded)
     equal = usable.join(first.withColumnRenamed("doc_id", "least"), same).select(
         F.col("doc_id").alias("a"), F.col("least").alias("b")
     )
