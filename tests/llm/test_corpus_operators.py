@@ -251,6 +251,23 @@ def test_main_text_without_an_article_element(spark):
     assert found == {**{k: f"On {k}\nMuch of {k} & more.\nEnd" for k in range(6)}, 10: "alone", 11: "", 12: "a\nb"}
 
 
+def test_main_text_of_hosts_with_several_templates(spark):
+    """Made-up pages; each has its text, whatever the others of its host are like."""
+    pages = {
+        "<body><article><p>In an article.</article><div class=legal>All rights are reserved by us.</div>": "In an article.",
+        "<body><div id=text><p>Long text in a plain part.</div><div class=menu>Home</div>": "Long text in a plain part.",
+        "<body><div id=old><h1>Old</h1><p>Shorter.</div>": "Old\nShorter.",
+        '<body class="has-sidebar no-comments"><article>Beside.</article><div class=sidebar>Links</div>': "Beside.",
+        '<body class="page sidebar"><div id=b><p>Plain beside.</div>': "Plain beside.",
+        '<div class="layout-sidebar"><article>Within.</article><div class=sidebar><article>Teaser</article></div></div>': "Within.",
+        "<div id=c><p>More than the teaser.</div><div class=related><article>Teaser</article></div>": "More than the teaser.",
+    }
+    for url in (None, "http://a.example/x"):
+        rows = [(k, url, html) for k, html in enumerate(pages)]
+        found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+        assert [r.text for r in sorted(found, key=lambda r: r.page_id)] == list(pages.values())
+
+
 def test_empty_tables_give_no_rows(spark, documents):
     none = documents.limit(0)
     assert near_duplicates(none).isEmpty() and backoff_scores(none).isEmpty() and packed(none, VOCABULARY_FILES).isEmpty()

@@ -6,16 +6,19 @@ for text. It begins as the first page's own structure. Every further page is
 aligned with it, and where the two differ, the element becomes optional or,
 if it follows one of its kind, repeated. Since two wrappers align like two
 pages, each task folds its pages into one wrapper per host and only those
-meet. The wrapper then tells which slots hold the article.
+meet. The wrapper then tells which slots hold the article. Pages of a host that
+keep their article in another way have their own wrapper.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -49,12 +52,21 @@ _VOID = frozenset("area base col embed hr img input link meta param source track
 #: Elements that end an open paragraph, list item and so on of their own kind.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _MAIN = re.compile(r"(article|main)\b|[^/]*\.(article|main|post|entry)-?(body|content|text)?$")
-#: Parts that are no article text, by element and by words of class, id and role.
+#: Parts that are no article text, by element and by words of class, id and role;
+#: "has-sidebar" and the like describe what surrounds a sidebar.
 _OTHER = re.compile(
     r"(head|nav|footer|aside|form|button|menu|dialog)\b"
-    r"|[^/]*[.-](ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscri\w+"
+    r"|[^/]*(?<!\.has)(?<!\.no)(?<!\.with)(?<!\.without)[.-](ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscri\w+"
     r"|nav\w*|menu|breadcrumbs?|sidebar|aside|widget|footer|masthead|share|sharing|social|related|comments?|replies|respond|pagination|pager|login|search)\b"
 )
+#: Template of pages without an article element.
+_PLAIN = -1
+
+
+@lru_cache(100_000)
+def _other(name: str) -> bool:
+    """Whether a part is no article text. The whole page never is."""
+    return name.split(".")[0] not in ("html", "body") and bool(_OTHER.match(name))
 
 
 @dataclass
@@ -144,11 +156,26 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
     yield from block()
 
 
-def structure(html: str) -> Part:
-    """A page's own wrapper."""
+def template(page: list[tuple[tuple[str, ...], str]]) -> int:
+    """How a page keeps its article: the number of parts around the article
+    element whose names say that they hold none. A page with more text outside
+    such parts than in articles within them has only teasers there."""
+    articles, plain = Counter(), 0
+    for path, text in page:
+        at = next((k for k, name in enumerate(path) if _MAIN.match(name)), None)
+        if at is not None:
+            articles[sum(map(_other, path[: at + 1]))] += len(text)
+        elif not any(map(_other, path)):
+            plain += len(text)
+    least = min(articles, default=_PLAIN)
+    return least if least == 0 or articles[least] > plain else _PLAIN
+
+
+def structure(page: list[tuple[tuple[str, ...], str]]) -> Part:
+    """The wrapper of a single page, from its blocks."""
     root = Part("")
     trail = [root]
-    for path, text in blocks(html):
+    for path, text in page:
         same = 0
         while same < min(len(path), len(trail) - 1) and trail[same + 1].name == path[same]:
             same += 1
@@ -167,24 +194,25 @@ def structure(html: str) -> Part:
     return root
 
 
-def main_paths(wrapper: Part) -> list[str]:
-    """Paths of the slots that hold the main text: those of article elements,
-    or else of the smallest part with most of the text, without menus,
-    adverts, comments and the like inside."""
+def main_paths(wrapper: Part, kept: int) -> list[str]:
+    """Paths of the slots that hold the main text of pages whose ``template``
+    is ``kept``: those of article elements, or else of the smallest part with
+    most of the text, without menus, adverts, comments and the like inside."""
 
     def mass(part: Part) -> int:
-        return part.chars + sum(mass(p) for p in part.parts if not _OTHER.match(p.name))
+        return part.chars + sum(mass(p) for p in part.parts if not _other(p.name))
 
-    def find(part: Part, path: str) -> list[tuple[Part, str]]:
+    def find(part: Part, path: str, around: int) -> list[tuple[Part, str]]:
+        around += _other(part.name)
         if _MAIN.match(part.name):
-            return [(part, path)]
-        return [x for p in part.parts if not _OTHER.match(p.name) for x in find(p, f"{path}/{p.name}")]
+            return [(part, path)] if around == kept else []
+        return [x for p in part.parts for x in find(p, f"{path}/{p.name}", around)]
 
-    chosen = find(wrapper, "")
+    chosen = find(wrapper, "", 0)
     if not chosen:
         part, path = wrapper, ""
         while True:
-            inner = [p for p in part.parts if not _OTHER.match(p.name) and p.parts and mass(p) >= MAIN_SHARE * mass(wrapper)]
+            inner = [p for p in part.parts if not _other(p.name) and p.parts and mass(p) >= MAIN_SHARE * mass(wrapper)]
             if not inner:
                 break
             part, path = inner[0], f"{path}/{inner[0].name}"
@@ -193,22 +221,25 @@ def main_paths(wrapper: Part) -> list[str]:
     while chosen:
         part, path = chosen.pop()
         slots.add(path)
-        chosen += [(p, f"{path}/{p.name}") for p in part.parts if not _OTHER.match(p.name)]
+        chosen += [(p, f"{path}/{p.name}") for p in part.parts if not _other(p.name)]
     return sorted(slots)
 
 
 def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found: dict[str, Part] = {}
+    found: dict[tuple[str, int], Part] = {}
 
     def out() -> pa.RecordBatch:
-        rows = [list(found), [json.dumps(p.plain()) for p in found.values()]]
+        hosts, templates = [k[0] for k in found], [k[1] for k in found]
+        wrappers = [json.dumps(p.plain()) for p in found.values()]
         found.clear()
-        return pa.RecordBatch.from_arrays([pa.array(r, pa.string()) for r in rows], ["host", "wrapper"])
+        columns = [pa.array(hosts, pa.string()), pa.array(templates, pa.int32()), pa.array(wrappers, pa.string())]
+        return pa.RecordBatch.from_arrays(columns, ["host", "template", "wrapper"])
 
     for batch in batches:
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
-            page = structure(html.as_py())
-            found[host] = align(found[host], page) if host in found else page
+            page = list(blocks(html.as_py()))
+            key, own = (host, template(page)), structure(page)
+            found[key] = align(found[key], own) if key in found else own
             if len(found) >= HOSTS:
                 yield out()
     yield out()
@@ -219,7 +250,25 @@ def _merge(wrappers: pd.DataFrame) -> pd.DataFrame:
     for text in sorted(wrappers["wrapper"]):
         part = Part.of(json.loads(text))
         whole = part if whole is None else align(whole, part)
-    return pd.DataFrame({"host": wrappers["host"][:1], "main": [main_paths(whole)]})
+    kept = wrappers[["host", "template"]][:1]
+    return kept.assign(main=[main_paths(whole, int(kept["template"].iloc[0]))])
+
+
+def _article(page: list[tuple[tuple[str, ...], str]], main: dict[int, list[str]]) -> str:
+    """The main text of a page, by the slots of its host's templates."""
+
+    def held(slots: list[str]) -> list[str]:
+        within = set(slots)
+        return [text for path, text in page if "".join(f"/{p}" for p in path) in within]
+
+    kept = template(page)
+    found = held(main[kept])
+    if kept == _PLAIN:
+        # Where the host's slots miss most of a page, it is built differently.
+        plain = sum(len(text) for path, text in page if not any(map(_other, path)))
+        if sum(map(len, found)) < MAIN_SHARE * plain:
+            found = held(main_paths(structure(page), kept))
+    return "\n".join(found)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -231,8 +280,12 @@ def main_text(pages: DataFrame) -> DataFrame:
     replaced."""
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//([^/?#\s]*)", 1), F.lit("")))
     html = F.coalesce("html", F.lit(""))
-    folded = pages.select(host.alias("host"), html.alias("html")).mapInArrow(_fold_pages, "host string, wrapper string")
-    main = stored(folded.groupBy("host").applyInPandas(_merge, "host string, main array<string>"), "wrappers")
+    folded = pages.select(host.alias("host"), html.alias("html")).mapInArrow(
+        _fold_pages, "host string, template int, wrapper string"
+    )
+    slots = folded.groupBy("host", "template").applyInPandas(_merge, "host string, template int, main array<string>")
+    by_template = F.map_from_entries(F.collect_list(F.struct("template", "main")))
+    main = stored(slots.groupBy("host").agg(by_template.alias("main")), "wrappers")
 
     kept = [f for f in pages.schema if f.name not in ("html", "text")]
     rows = pages.select(*[f.name for f in kept], html.alias("_html"), host.alias("_host"))
@@ -243,9 +296,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for html, main in zip(batch.column(len(kept)), batch.column(len(kept) + 1)):
-                slots = set(main.as_py())
-                found = (text for path, text in blocks(html.as_py()) if "".join(f"/{p}" for p in path) in slots)
-                texts.append("\n".join(found))
+                texts.append(_article(list(blocks(html.as_py())), dict(main.as_py())))
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(texts, pa.string())], [*[f.name for f in kept], "text"])
 
     return rows.mapInArrow(extract, StructType([*kept, StructField("text", StringType())]))
