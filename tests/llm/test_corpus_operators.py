@@ -9,7 +9,6 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,13 +16,12 @@ from tickwise.llm import quality
 from tickwise.llm.components import components
 from tickwise.llm.decontamination import WORDS_PER_ERROR, benchmark_matches, best_match
 from tickwise.llm.fingerprints import lexicon, likeness, with_fingerprint
-from tickwise.llm.language_model import BACKOFF, CLASS_BITS, backoff_scores
+from tickwise.llm.language_model import BACKOFF, backoff_scores
 from tickwise.llm.line_runs import without_repeated_runs
 from tickwise.llm.near_duplicates import near_duplicates
 from tickwise.llm.packing import END, packed
 from tickwise.llm.sharding import document_records, sharded
 from tickwise.llm.tool_calls import linked_calls
-from tickwise.llm.words import slices, words_of
 from tickwise.llm.wrappers import main_text
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -134,21 +132,21 @@ def test_benchmark_items_within_the_budget(spark):
     assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(0, 7, 0), (1, 7, 32 // WORDS_PER_ERROR), (3, 8, 0)}
 
 
-def test_backoff_scores(spark, documents, texts):
+def test_backoff_scores(spark, documents, texts, monkeypatch):
+    monkeypatch.setattr("tickwise.llm.language_model.FREQUENT", 2000, raising=False)  # some words are frequent, some rare
     own = {k: list(zip(w, w[1:])) for k, w in ((k, words(t)) for k, t in enumerate(texts[:60]))}
     some = documents.where("doc_id < 60 and doc_id <> 3")
     own.pop(3)
     pairs = [p for v in own.values() for p in v]
-    kind = {w: int(words_of(next(slices(pa.array([w])))).hashes[0]) % 2**CLASS_BITS for v in own for w in words(texts[v])}
-    single = Counter(kind[w] for k in own for w in words(texts[k]))
+    single = Counter(w for k in own for w in words(texts[k]))
     together = Counter(pairs)
     for row in backoff_scores(some).collect():
         mine = own[row.doc_id]
         scores = []
         for a, b in mine:
             others = together[a, b] - mine.count((a, b))
-            backoff = BACKOFF * single[kind[b]] / single.total()
-            scores.append(np.log(others / single[kind[a]] if others else backoff))
+            backoff = BACKOFF * single[b] / single.total()
+            scores.append(np.log(others / single[a] if others else backoff))
         assert row.pairs == len(mine)
         assert row.log_score == (pytest.approx(np.mean(scores)) if mine else None)
 

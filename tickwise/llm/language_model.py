@@ -2,7 +2,8 @@
 
 The documents explode into word pairs, which are shuffled once, by the hash
 of the pair. There the pair's count over the corpus meets every document that
-holds it; the log scores are summed per document. Each document is scored by
+holds it. Then each pair meets the count of the one word that its score needs,
+and the log scores are summed per document. Each document is scored by
 the counts of all others, so that rare text scores low even though the model
 has seen it.
 """
@@ -15,48 +16,45 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tickwise.llm.words import slices, words_of
+from tickwise.llm.storage import stored
+from tickwise.llm.words import sequence_hashes, slices, words_of
 
-#: Words fall into 2 ** CLASS_BITS classes by their hash. Single-word counts are
-#: kept per class, which bounds the table that each worker holds.
-CLASS_BITS = 19
+#: Words that make up more than one in so many of all are looked up in a table
+#: that each worker holds; there are fewer than this.
+FREQUENT = 20_000
 #: Factor for a pair that no other document holds.
 BACKOFF = 0.4
 
-_CLASS = np.uint64(2**CLASS_BITS - 1)
-
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(2**CLASS_BITS, np.int64)
     for batch in batches:
         for texts in slices(batch.column(0)):
-            classes = (words_of(texts).hashes & _CLASS).astype(np.int64)
-            counts += np.bincount(classes, minlength=len(counts))
-    found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["word", "n"])
+            found, counts = np.unique(words_of(texts).hashes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct word pairs of each text with their number. A pair's key holds
-    the classes of both words and 26 more bits of their hashes."""
+    """Distinct word pairs of each text with their number."""
     for batch in batches:
         for texts in slices(batch.column(1)):
             words = words_of(texts)
-            h = words.hashes
-            at = np.flatnonzero(words.text[:-1] == words.text[1:])
-            more = (h[at] * np.uint64(3) + h[at + 1]) >> np.uint64(2 * CLASS_BITS)
-            keys = (h[at] & _CLASS) << np.uint64(64 - CLASS_BITS) | (h[at + 1] & _CLASS) << np.uint64(64 - 2 * CLASS_BITS) | more
+            keys, at = sequence_hashes(words, 2)
             text = words.text[at]
-            first = np.searchsorted(text, np.arange(len(texts) + 1))
-            for a, b in zip(first[:-1], first[1:]):
-                keys[a:b].sort()
+            order = np.lexsort((keys, text))
+            keys, at, text = keys[order], at[order], text[order]
             new = np.ones(len(keys), bool)
             new[1:] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
             start = np.flatnonzero(new)
-            rows = pa.array(texts.row + text[start])
             counts = np.diff(np.append(start, len(keys))).astype(np.int32)
+            hashes = words.hashes.view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), pa.array(keys[start].view(np.int64)), pa.array(counts)], ["doc_id", "pair", "n"]
+                [
+                    batch.column(0).take(pa.array(texts.row + text[start])),
+                    pa.array(hashes[at[start]]),
+                    pa.array(hashes[at[start] + 1]),
+                    pa.array(counts),
+                ],
+                ["doc_id", "first", "second", "n"],
             )
 
 
@@ -72,26 +70,26 @@ def backoff_scores(documents: DataFrame) -> DataFrame:
     are ignored."""
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     words = documents.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    words = stored(words, "words")
     total = words.agg(F.sum("n")).first()[0] or 1
-    # At most 2 ** CLASS_BITS rows of two numbers.
-    logs = words.select("word", F.log("n").alias("log_count"))
-    as_first = F.broadcast(logs.select(F.col("word").alias("first"), F.col("log_count").alias("log_first")))
-    as_second = F.broadcast(logs.select(F.col("word").alias("second"), F.col("log_count").alias("log_second")))
+    often = F.col("n") > total / FREQUENT
+    frequent = words.where(often).select("word", F.log("n").alias("log_frequent"))
+    rare = words.where(~often).select(F.col("word").alias("key"), F.log("n").alias("log_rare"))
 
     # A pair has one row per document at most, so the largest group is a small share of all rows.
-    others = F.sum("n").over(Window.partitionBy("pair")) - F.col("n")
-    counted = documents.mapInArrow(_pairs, "doc_id long, pair long, n int").withColumn("others", others)
-    mask = 2**CLASS_BITS - 1
+    others = F.sum("n").over(Window.partitionBy("first", "second")) - F.col("n")
+    counted = documents.mapInArrow(_pairs, "doc_id long, first long, second long, n int").withColumn("others", others)
+    # Rows that have their count already go by document, so that no task gets all rows of a frequent word.
+    key = F.when(F.col("log_frequent").isNull(), F.col("word")).otherwise(F.xxhash64("doc_id"))
+    log_count = F.coalesce("log_frequent", "log_rare")
     scored = (
-        counted.withColumn("first", F.shiftrightunsigned("pair", 64 - CLASS_BITS))
-        .withColumn("second", F.shiftrightunsigned("pair", 64 - 2 * CLASS_BITS).bitwiseAND(F.lit(mask)))
-        .join(as_first, "first")
-        .join(as_second, "second")
+        counted.select("doc_id", "n", "others", F.when(F.col("others") > 0, F.col("first")).otherwise(F.col("second")).alias("word"))
+        .join(F.broadcast(frequent), "word", "left")
+        .select("doc_id", "n", "others", "log_frequent", key.alias("key"))
+        .join(rare.hint("merge"), "key", "left")
         .withColumn(
             "log_score",
-            F.when(F.col("others") > 0, F.log("others") - F.col("log_first")).otherwise(
-                F.col("log_second") + float(np.log(BACKOFF / total))
-            ),
+            F.when(F.col("others") > 0, F.log("others") - log_count).otherwise(log_count + float(np.log(BACKOFF / total))),
         )
     )
     sums = scored.groupBy("doc_id").agg(
