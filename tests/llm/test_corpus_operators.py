@@ -133,22 +133,26 @@ def test_benchmark_items_within_the_budget(spark):
 
 
 def test_backoff_scores(spark, documents, texts, monkeypatch):
-    monkeypatch.setattr("tickwise.llm.language_model.FREQUENT", 2000, raising=False)  # some words are frequent, some rare
-    own = {k: list(zip(w, w[1:])) for k, w in ((k, words(t)) for k, t in enumerate(texts[:60]))}
-    some = documents.where("doc_id < 60 and doc_id <> 3")
-    own.pop(3)
-    pairs = [p for v in own.values() for p in v]
-    single = Counter(w for k in own for w in words(texts[k]))
-    together = Counter(pairs)
-    for row in backoff_scores(some).collect():
-        mine = own[row.doc_id]
-        scores = []
-        for a, b in mine:
-            others = together[a, b] - mine.count((a, b))
-            backoff = BACKOFF * single[b] / single.total()
-            scores.append(np.log(others / single[a] if others else backoff))
-        assert row.pairs == len(mine)
-        assert row.log_score == (pytest.approx(np.mean(scores)) if mine else None)
+    monkeypatch.setattr("tickwise.llm.language_model.BLOCK", 500, raising=False)  # several blocks and ranges
+    monkeypatch.setattr("tickwise.llm.language_model.RANGE", 3000, raising=False)
+    chosen = [k for k in range(100) if k != 3]  # with copies and edited copies
+    own = {k: [Counter(zip(*(words(texts[k])[i:] for i in range(n)))) for n in (1, 2, 3)] for k in chosen}
+    one, two, three = (sum((own[k][n] for k in chosen), Counter()) for n in range(3))
+    found = backoff_scores(documents.where("doc_id < 100 and doc_id <> 3")).collect()
+    assert sorted(r.doc_id for r in found) == chosen
+    for row in found:
+        mine, scores, alone = words(texts[row.doc_id]), [], 0
+        for k in range(1, len(mine)):
+            pair, triple = tuple(mine[k - 1 : k + 1]), tuple(mine[k - 2 : k + 1]) if k > 1 else None
+            others = two[pair] - own[row.doc_id][1][pair]
+            score = others / one[pair[:1]] if others else BACKOFF * one[pair[1:]] / one.total()
+            alone += not others
+            if triple:
+                others = three[triple] - own[row.doc_id][2][triple]
+                score = others / two[triple[:2]] if others else BACKOFF * score
+            scores.append(np.log(score))
+        assert (row.pairs, row.backed_off) == (len(scores), alone)
+        assert row.log_score == (pytest.approx(np.mean(scores)) if scores else None)
 
 
 def test_quality_learns_held_out_labels(spark):

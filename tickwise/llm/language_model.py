@@ -1,11 +1,12 @@
 """Stupid-backoff language model scores from n-gram counts of the corpus.
 
-The documents explode into word pairs, which are shuffled once, by the hash
-of the pair. There the pair's count over the corpus meets every document that
-holds it. Then each pair meets the count of the one word that its score needs,
-and the log scores are summed per document. Each document is scored by
-the counts of all others, so that rare text scores low even though the model
-has seen it.
+The documents are stored as blocks of many texts. A block lists each word, pair
+and triple that it holds once, with its number, and deals them out by ranges of
+their hash. A range has them from all blocks, adds them up and answers every
+block in the order in which it asked. So no n-gram is sent per document, and
+a frequent one is as cheap as a rare one. Each document is scored by the
+counts of all others, so that rare text scores low even though the model has
+seen it.
 """
 
 from __future__ import annotations
@@ -14,90 +15,173 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tickwise.llm.storage import stored
-from tickwise.llm.words import sequence_hashes, slices, words_of
+from tickwise.llm.words import Words, sequence_hashes, slices, words_of
 
-#: Words that make up more than one in so many of all are looked up in a table
-#: that each worker holds; there are fewer than this.
-FREQUENT = 20_000
-#: Factor for a pair that no other document holds.
+#: A block ends with the text that reaches so many words.
+BLOCK = 1 << 20
+#: Words, pairs and triples per range, on average and before equal ones of a block are one.
+RANGE = 1 << 23
+#: Factor for each word of context that is left out.
 BACKOFF = 0.4
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in slices(batch.column(0)):
-            found, counts = np.unique(words_of(texts).hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["word", "n"])
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed by place value, as most have few bytes."""
+    places = numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(places.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    places = np.frombuffer(pa.decompress(data[8:], 8 * n, codec="zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(places.T).view(np.uint64).ravel()
+
 
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Texts as numbers of words, the most frequent word of the block first."""
+    ids, lengths, hashes = [], [], []
+
+    def out() -> pa.RecordBatch:
+        doc_ids, words = pa.concat_arrays(ids), np.concatenate(hashes)
+        known, number, counts = np.unique(words, return_inverse=True, return_counts=True)
+        rank = np.empty(len(known), np.int64)
+        rank[np.argsort(-counts, kind="stable")] = np.arange(len(known))
+        parts = np.concatenate(lengths), np.diff(known, prepend=np.uint64(0)), counts, rank[number]
+        columns = [pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids), pa.array([len(words)], pa.int64())]
+        for found in (ids, lengths, hashes):
+            found.clear()
+        return pa.RecordBatch.from_arrays(
+            [*columns, *(pa.array([_packed(p)], pa.binary()) for p in parts)],
+            ["doc_ids", "n_words", "lengths", "known", "counts", "ranks"],
+        )
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct word pairs of each text with their number."""
     for batch in batches:
         for texts in slices(batch.column(1)):
             words = words_of(texts)
-            keys, at = sequence_hashes(words, 2)
-            text = words.text[at]
-            order = np.lexsort((keys, text))
-            keys, at, text = keys[order], at[order], text[order]
-            new = np.ones(len(keys), bool)
-            new[1:] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
-            start = np.flatnonzero(new)
-            counts = np.diff(np.append(start, len(keys))).astype(np.int32)
-            hashes = words.hashes.view(np.int64)
+            ids.append(batch.column(0).slice(texts.row, len(texts)))
+            lengths.append(np.diff(words.first))
+            hashes.append(words.hashes)
+            if sum(map(len, hashes)) >= size:
+                yield out()
+    if ids:
+        yield out()
+
+
+def _words(lengths: bytes, known: bytes, counts: bytes, ranks: bytes) -> Words:
+    """The words of a block, without their places in the texts."""
+    by_rank = np.cumsum(_unpacked(known))[np.argsort(-_unpacked(counts).astype(np.int64), kind="stable")]
+    lengths, nowhere = _unpacked(lengths).astype(np.int64), np.zeros(0, np.int64)
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    return Words(by_rank[_unpacked(ranks).astype(np.int64)], text, nowhere, nowhere, np.append(0, np.cumsum(lengths)))
+
+
+def _starts(ranges: int) -> np.ndarray:
+    """The lowest hash of each range."""
+    return np.arange(ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // ranges)
+
+
+def _questions(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+    """For each block and range, the n-grams that the block holds."""
+    starts = _starts(ranges)
+    for batch in batches:
+        for block, *parts in zip(*(c.to_pylist() for c in batch.columns)):
+            words = _words(*parts)
+            keys = np.concatenate([words.hashes, sequence_hashes(words, 2)[0], sequence_hashes(words, 3)[0]])
+            keys, counts = np.unique(keys, return_counts=True)
+            to = np.append(np.searchsorted(keys, starts), len(keys))
+            steps = [_packed(np.diff(keys[a:b], prepend=s)) for s, a, b in zip(starts, to[:-1], to[1:])]
+            numbers = [_packed(counts[a:b]) for a, b in zip(to[:-1], to[1:])]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(texts.row + text[start])),
-                    pa.array(hashes[at[start]]),
-                    pa.array(hashes[at[start] + 1]),
-                    pa.array(counts),
-                ],
-                ["doc_id", "first", "second", "n"],
+                [pa.array(range(ranges), pa.int32()), pa.array([block] * ranges, pa.int64()), pa.array(steps), pa.array(numbers)],
+                ["range", "block", "steps", "counts"],
             )
 
 
+def _answers(questions: pa.Table, ranges: int) -> pa.Table:
+    """How often the other blocks hold each n-gram of a block."""
+    start = _starts(ranges)[questions["range"][0].as_py()]
+    keys = [start + np.cumsum(_unpacked(q.as_py())) for q in questions["steps"]]
+    to = np.cumsum([len(k) for k in keys])[:-1]
+    counts = np.concatenate([_unpacked(q.as_py()) for q in questions["counts"]]).astype(np.int64)
+    found, number = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.zeros(len(found), np.int64)
+    np.add.at(totals, number, counts)
+    others = [_packed(o) for o in np.split(totals[number] - counts, to)]
+    return pa.table({"block": questions["block"], "range": questions["range"], "others": pa.array(others, pa.binary())})
+
+
+def _elsewhere(text: np.ndarray, number: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How often other texts hold each n-gram."""
+    _, same, own = np.unique(text * len(totals) + number, return_inverse=True, return_counts=True)
+    return totals[number] - own[same]
+
+
+def _scores(block: pa.Table, answers: pa.Table, total: int) -> pa.Table:
+    words = _words(*(block[name][0].as_py() for name in ("lengths", "known", "counts", "ranks")))
+    (pairs, first), (triples, before) = sequence_hashes(words, 2), sequence_hashes(words, 3)
+    keys, number, counts = np.unique(np.concatenate([words.hashes, pairs, triples]), return_inverse=True, return_counts=True)
+    answers = answers.sort_by("range")
+    totals = counts + np.concatenate([_unpacked(a.as_py()) for a in answers["others"]]).astype(np.int64)
+    word, pair, triple = np.split(number, [len(words.hashes), len(words.hashes) + len(pairs)])
+
+    text = words.text[first]
+    others = _elsewhere(text, pair, totals)
+    known = np.log(np.maximum(others, 1)) - np.log(totals[word[first]])
+    scores = np.where(others > 0, known, np.log(totals[word[first + 1]]) + np.log(BACKOFF / total))
+    # The pair that a triple ends with follows the one that it begins with.
+    last = np.searchsorted(first, before) + 1
+    of_triple = _elsewhere(words.text[before], triple, totals)
+    known = np.log(np.maximum(of_triple, 1)) - np.log(totals[pair[last - 1]])
+    scores[last] = np.where(of_triple > 0, known, np.log(BACKOFF) + scores[last])
+
+    texts = len(words.first) - 1
+    return pa.table(
+        {
+            "doc_id": block["doc_ids"].combine_chunks().flatten(),
+            "pairs": np.bincount(text, minlength=texts),
+            "backed_off": np.bincount(text[others == 0], minlength=texts),
+            "log_score": np.bincount(text, scores, minlength=texts),
+        }
+    )
+
+
 def backoff_scores(documents: DataFrame) -> DataFrame:
-    """Mean log score of the word pairs of each of ``documents(doc_id, text)``.
+    """Mean log score of the words of each of ``documents(doc_id, text)``,
+    given the two words before.
 
-    A pair of words ``a b`` scores ``count(a b) / count(a)`` if other documents
-    hold it, with their count of it, else ``BACKOFF * count(b) / words``.
+    A word ``c`` after ``a b`` scores ``count(a b c) / count(a b)`` if other
+    documents hold these three, with their count of them. Else it scores
+    ``BACKOFF`` times its score after ``b`` alone: ``count(b c) / count(b)`` if
+    other documents hold the pair, else ``BACKOFF * count(c) / words``. The
+    second word of a text has only one before it.
     Returns ``doc_id, pairs, backed_off, log_score``: the number of pairs, of
     those that no other document holds, and the mean natural logarithm. A text
     with fewer than two words has none, and a null score. Rows that share a
-    doc_id count as one document, and so do rows without one. Other columns
-    are ignored."""
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
-    words = documents.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = stored(words, "words")
-    total = words.agg(F.sum("n")).first()[0] or 1
-    often = F.col("n") > total / FREQUENT
-    frequent = words.where(often).select("word", F.log("n").alias("log_frequent"))
-    rare = words.where(~often).select(F.col("word").alias("key"), F.log("n").alias("log_rare"))
-
-    # A pair has one row per document at most, so the largest group is a small share of all rows.
-    others = F.sum("n").over(Window.partitionBy("first", "second")) - F.col("n")
-    counted = documents.mapInArrow(_pairs, "doc_id long, first long, second long, n int").withColumn("others", others)
-    # Rows that have their count already go by document, so that no task gets all rows of a frequent word.
-    key = F.when(F.col("log_frequent").isNull(), F.col("word")).otherwise(F.xxhash64("doc_id"))
-    log_count = F.coalesce("log_frequent", "log_rare")
-    scored = (
-        counted.select("doc_id", "n", "others", F.when(F.col("others") > 0, F.col("first")).otherwise(F.col("second")).alias("word"))
-        .join(F.broadcast(frequent), "word", "left")
-        .select("doc_id", "n", "others", "log_frequent", key.alias("key"))
-        .join(rare.hint("merge"), "key", "left")
-        .withColumn(
-            "log_score",
-            F.when(F.col("others") > 0, F.log("others") - log_count).otherwise(log_count + float(np.log(BACKOFF / total))),
-        )
+    doc_id have one mean, and so do rows without one. Other columns are
+    ignored."""
+    size = BLOCK
+    blocks = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: _blocks(batches, size),
+        "doc_ids array<long>, n_words long, lengths binary, known binary, counts binary, ranks binary",
+    )
+    blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    total = blocks.agg(F.sum("n_words")).first()[0] or 1
+    ranges = -(-3 * total // RANGE)
+
+    questions = blocks.select("block", "lengths", "known", "counts", "ranks").mapInArrow(
+        lambda batches: _questions(batches, ranges), "range int, block long, steps binary, counts binary"
+    )
+    answers = questions.groupBy("range").applyInArrow(
+        lambda table: _answers(table, ranges), "block long, range int, others binary"
     )
-    sums = scored.groupBy("doc_id").agg(
-        F.sum("n").alias("pairs"),
-        F.sum(F.when(F.col("others") == 0, F.col("n")).otherwise(0)).alias("backed_off"),
-        (F.sum(F.col("n") * F.col("log_score")) / F.sum("n")).alias("log_score"),
+    scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        lambda block, found: _scores(block, found, total), "doc_id long, pairs long, backed_off long, log_score double"
     )
-    found = documents.select("doc_id").distinct().alias("d").join(sums.alias("s"), F.expr("d.doc_id <=> s.doc_id"), "left")
-    return found.select(
-        "d.doc_id", F.coalesce("pairs", F.lit(0)).alias("pairs"), F.coalesce("backed_off", F.lit(0)).alias("backed_off"), "log_score"
+    return scores.groupBy("doc_id").agg(
+        F.sum("pairs").alias("pairs"),
+        F.sum("backed_off").alias("backed_off"),
+        F.expr("sum(log_score) / nullif(sum(pairs), 0)").alias("log_score"),
     )
