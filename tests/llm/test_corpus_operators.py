@@ -22,7 +22,7 @@ from tickwise.llm.near_duplicates import near_duplicates
 from tickwise.llm.packing import END, packed
 from tickwise.llm.sharding import document_records, sharded
 from tickwise.llm.tool_calls import linked_calls
-from tickwise.llm.wrappers import main_text
+from tickwise.llm.wrappers import align, blocks, main_text, structure
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 VOCABULARY_FILES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
@@ -270,6 +270,24 @@ def test_main_text_of_hosts_with_several_templates(spark):
         assert [r.text for r in sorted(found, key=lambda r: r.page_id)] == list(pages.values())
 
 
+def test_wrappers_do_not_grow_with_the_pages():
+    """Made-up pages with headings of their own ids among other elements, in any order."""
+    rng = random.Random(9)
+
+    def wrapper(pages):
+        whole = None
+        for k in range(pages):
+            parts = [rng.choice(["<p>a</p>", "<ul><li>b</ul>", "<pre>c</pre>", f"<h2 id=on-{rng.choice(VOCABULARY)}x>d</h2>"]) for _ in range(30)]
+            html = f"<article class=text>{''.join(parts)}</article><div class='{'xyz'[k % 3]}-login'>e</div>"
+            own = structure(list(blocks(html, frozenset(["text"]))))
+            whole = own if whole is None else align(whole, own)
+        return whole.plain()
+
+    names = lambda part: [part[0], *(n for p in part[4] for n in names(p))]
+    few, many = names(wrapper(20)), names(wrapper(200))
+    assert sorted(few) == sorted(many) == ["", "article.text", "div.widget", "h2", "li", "p", "pre", "ul"]
+
+
 def test_empty_tables_give_no_rows(spark, documents):
     none = documents.limit(0)
     assert near_duplicates(none).isEmpty() and backoff_scores(none).isEmpty() and packed(none, VOCABULARY_FILES).isEmpty()

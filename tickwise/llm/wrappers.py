@@ -4,7 +4,9 @@ A wrapper is a union-free regular expression over a host's pages, kept as a
 tree: elements in order, each of them plain, optional or repeated, with slots
 for text. It begins as the first page's own structure. Every further page is
 aligned with it, and where the two differ, the element becomes optional or,
-if it follows one of its kind, repeated. Since two wrappers align like two
+if there is one of its kind beside it, repeated. Elements are told apart by the
+classes and ids that many pages of the host share, so that a wrapper does not
+grow with the number of its pages. Since two wrappers align like two
 pages, each task folds its pages into one wrapper per host and only those
 meet. The wrapper then tells which slots hold the article. Pages of a host that
 keep their article in another way have their own wrapper.
@@ -18,7 +20,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import lru_cache, reduce
 from html import unescape
 
 import pandas as pd
@@ -32,6 +34,12 @@ from tickwise.llm.storage import stored
 DEPTH = 40
 #: Hosts whose wrappers a task holds at a time.
 HOSTS = 5_000
+#: Classes and ids on a smaller share of a host's pages do not tell elements apart.
+SHARED = 0.02
+#: Words that a task counts before it hands them on.
+COUNTED = 1_000_000
+#: Groups in which the wrappers of a host meet first.
+GROUPS = 32
 #: Without an article element, the main part is the smallest one with this share of the text.
 MAIN_SHARE = 0.6
 
@@ -102,28 +110,44 @@ def align(a: Part, b: Part) -> Part:
 
 
 def _folded(part: Part) -> Part:
-    """``part`` with neighbours of one kind turned into a repeated element."""
-    kept: list[Part] = []
+    """``part`` with all elements of one kind in it turned into a repeated one."""
+    kept: dict[str, Part] = {}
     for p in part.parts:
-        if kept and kept[-1].name == p.name:
-            optional = kept[-1].optional and p.optional
-            kept[-1] = align(kept[-1], p)
-            kept[-1].optional, kept[-1].repeated = optional, True
-        else:
-            kept.append(p)
-    part.parts = kept
+        if p.name in kept:
+            optional = kept[p.name].optional and p.optional
+            p = align(kept[p.name], p)
+            p.optional, p.repeated = optional, True
+        kept[p.name] = p
+    part.parts = list(kept.values())
     return part
 
 
-def _name(tag: str, rest: str) -> str:
-    found = [next(filter(None, m), "") for m in _NAMED.findall(rest)] if "=" in rest else []
-    words = sorted({re.sub(r"\d+", "0", w.lower()) for text in found for w in text.split()})
-    return ".".join([tag, *words]).replace("/", "-")
+def _words(html: str) -> set[str]:
+    """Words of the classes, ids and roles in ``html``."""
+    found = [next(filter(None, m), "") for m in _NAMED.findall(html)] if "=" in html else []
+    return {re.sub(r"\d+", "0", w.lower()).replace("/", "-") for text in found for w in text.split()}
 
 
-def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
+def _name(tag: str, rest: str, shared: frozenset[str]) -> str:
+    """An element's name, with its ``shared`` words. What the others say of it,
+    article or none, is kept by a word that stands for them."""
+    words = _words(rest)
+    tag = tag.replace("/", "-")
+    name = ".".join([tag, *sorted(words & shared)])
+    if words <= shared:
+        return name
+    whole = ".".join([tag, *sorted(words)])
+    if _other(whole) and not _other(name):
+        name += ".widget"
+    if bool(_MAIN.match(whole)) != bool(_MAIN.match(name)):
+        name += ".article" if _MAIN.match(whole) else ".part"
+    return name
+
+
+def blocks(html: str, shared: frozenset[str]) -> Iterator[tuple[tuple[str, ...], str]]:
     """Path and text of each block of a page, in order. Character references
-    are decoded, white space is one space; a block without text is left out."""
+    are decoded, white space is one space; a block without text is left out.
+    Elements are named by their ``shared`` classes and ids."""
     path: list[str] = []
     tags: list[str] = []
     text: list[str] = []
@@ -152,7 +176,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
             if tags and tags[-1] in _CLOSES.get(tag, ()) or tags and tags[-1] == "p":
                 tags.pop(), path.pop()
             tags.append(tag)
-            path.append(_name(tag, token["rest"]))
+            path.append(_name(tag, token["rest"], shared))
     yield from block()
 
 
@@ -212,7 +236,7 @@ def main_paths(wrapper: Part, kept: int) -> list[str]:
     if not chosen:
         part, path = wrapper, ""
         while True:
-            inner = [p for p in part.parts if not _other(p.name) and p.parts and mass(p) >= MAIN_SHARE * mass(wrapper)]
+            inner = [p for p in part.parts if not _other(p.name) and not p.repeated and p.parts and mass(p) >= MAIN_SHARE * mass(wrapper)]
             if not inner:
                 break
             part, path = inner[0], f"{path}/{inner[0].name}"
@@ -225,6 +249,23 @@ def main_paths(wrapper: Part, kept: int) -> list[str]:
     return sorted(slots)
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On how many pages of a host each word is; the empty one is on all."""
+    found: Counter[tuple[str, str]] = Counter()
+
+    def out() -> pa.RecordBatch:
+        columns = [pa.array([k[i] for k in found], pa.string()) for i in (0, 1)] + [pa.array(found.values(), pa.int64())]
+        found.clear()
+        return pa.RecordBatch.from_arrays(columns, ["host", "word", "n"])
+
+    for batch in batches:
+        for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
+            found.update((host, word) for word in _words(html.as_py()) | {""})
+            if len(found) >= COUNTED:
+                yield out()
+    yield out()
+
+
 def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found: dict[tuple[str, int], Part] = {}
 
@@ -236,8 +277,8 @@ def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays(columns, ["host", "template", "wrapper"])
 
     for batch in batches:
-        for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
-            page = list(blocks(html.as_py()))
+        for host, html, shared in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            page = list(blocks(html.as_py(), frozenset(shared.as_py())))
             key, own = (host, template(page)), structure(page)
             found[key] = align(found[key], own) if key in found else own
             if len(found) >= HOSTS:
@@ -245,13 +286,17 @@ def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield out()
 
 
+def _merged(wrappers: pd.DataFrame) -> Part:
+    return reduce(align, (Part.of(json.loads(text)) for text in sorted(wrappers["wrapper"])))
+
+
 def _merge(wrappers: pd.DataFrame) -> pd.DataFrame:
-    whole = None
-    for text in sorted(wrappers["wrapper"]):
-        part = Part.of(json.loads(text))
-        whole = part if whole is None else align(whole, part)
+    return wrappers[["host", "template"]][:1].assign(wrapper=json.dumps(_merged(wrappers).plain()))
+
+
+def _choose(wrappers: pd.DataFrame) -> pd.DataFrame:
     kept = wrappers[["host", "template"]][:1]
-    return kept.assign(main=[main_paths(whole, int(kept["template"].iloc[0]))])
+    return kept.assign(main=[main_paths(_merged(wrappers), int(kept["template"].iloc[0]))])
 
 
 def _article(page: list[tuple[tuple[str, ...], str]], main: dict[int, list[str]]) -> str:
@@ -280,23 +325,32 @@ def main_text(pages: DataFrame) -> DataFrame:
     replaced."""
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//([^/?#\s]*)", 1), F.lit("")))
     html = F.coalesce("html", F.lit(""))
-    folded = pages.select(host.alias("host"), html.alias("html")).mapInArrow(
+    by_host = pages.select(host.alias("host"), html.alias("html"))
+    words = by_host.mapInArrow(_count_words, "host string, word string, n long").groupBy("host", "word").agg(F.sum("n").alias("n"))
+    words = stored(words, "words")
+    n_pages = words.where("word = ''").select("host", F.col("n").alias("pages"))
+    often = words.join(n_pages, "host").where(F.col("n") >= SHARED * F.col("pages"))
+    shared = stored(often.groupBy("host").agg(F.collect_list("word").alias("shared")), "shared")
+
+    folded = by_host.join(shared, "host").select("host", "html", "shared").mapInArrow(
         _fold_pages, "host string, template int, wrapper string"
     )
-    slots = folded.groupBy("host", "template").applyInPandas(_merge, "host string, template int, main array<string>")
+    folded = folded.withColumn("part", F.spark_partition_id() % GROUPS).groupBy("host", "template", "part")
+    merged = folded.applyInPandas(_merge, "host string, template int, wrapper string")
+    slots = merged.groupBy("host", "template").applyInPandas(_choose, "host string, template int, main array<string>")
     by_template = F.map_from_entries(F.collect_list(F.struct("template", "main")))
-    main = stored(slots.groupBy("host").agg(by_template.alias("main")), "wrappers")
+    main = stored(slots.groupBy("host").agg(by_template.alias("main")).join(shared, "host"), "wrappers")
 
     kept = [f for f in pages.schema if f.name not in ("html", "text")]
     rows = pages.select(*[f.name for f in kept], html.alias("_html"), host.alias("_host"))
-    rows = rows.join(main.withColumnsRenamed({"host": "_host", "main": "_main"}), "_host")
-    rows = rows.select(*[f.name for f in kept], "_html", "_main")
+    rows = rows.join(main.withColumnsRenamed({"host": "_host", "main": "_main", "shared": "_shared"}), "_host")
+    rows = rows.select(*[f.name for f in kept], "_html", "_main", "_shared")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for html, main in zip(batch.column(len(kept)), batch.column(len(kept) + 1)):
-                texts.append(_article(list(blocks(html.as_py())), dict(main.as_py())))
+            for html, main, shared in zip(*batch.columns[len(kept) :]):
+                texts.append(_article(list(blocks(html.as_py(), frozenset(shared.as_py()))), dict(main.as_py())))
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(texts, pa.string())], [*[f.name for f in kept], "text"])
 
     return rows.mapInArrow(extract, StructType([*kept, StructField("text", StringType())]))
