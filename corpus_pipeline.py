@@ -21,6 +21,9 @@ from tickwise.llm.storage import read_corpus, stored
 
 #: Documents that score below this are rejected.
 LEAST_QUALITY = 0.5
+#: Benchmark items of fewer words are common phrases too; they remove only a
+#: document that consists of them alone.
+LEAST_LEAK_WORDS = 6
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +52,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item. Rows without doc_id, which
+    """Documents that hold no benchmark item of ``LEAST_LEAK_WORDS`` words or
+    more, and are none themselves. Rows without doc_id, which
     cannot be told apart, go if any of them holds one."""
-    leaks = stored(benchmark_matches(docs, read_corpus(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "leaks")
+    matches = benchmark_matches(docs, read_corpus(spark, sf_dir, "benchmark"))
+    matches = matches.where((F.col("item_words") >= LEAST_LEAK_WORDS) | (F.col("item_words") == F.col("text_words")))
+    leaks = stored(matches.select("doc_id").distinct(), "leaks")
     leaks = leaks.withColumnRenamed("doc_id", "_leak")
     return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_leak")), "left_anti").select(docs.columns)
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickwise.llm import quality
 from tickwise.llm.components import components
 from tickwise.llm.decontamination import WORDS_PER_ERROR, benchmark_matches, best_match
@@ -132,6 +133,19 @@ def test_benchmark_items_within_the_budget(spark):
     assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(0, 7, 0), (1, 7, 32 // WORDS_PER_ERROR), (3, 8, 0)}
 
 
+def test_short_benchmark_items_within_longer_texts(spark, tmp_path):
+    """Made-up questions; common phrases do not remove a document."""
+    texts = ["Well: what is the tallest tree alive? A redwood.", "what is the smallest tree alive?", "so far so good it seems", "So far so good", "yes no", "yes"]
+    items = [(1, "What is the tallest tree alive?"), (2, "so far so good"), (3, "yes")]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = benchmark_matches(documents, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.distance, r.end_word) for r in found} == {(0, 1, 0, 7), (2, 2, 0, 4), (3, 2, 0, 4), (5, 3, 0, 1)}
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, documents, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {1, 2, 4}
+
+
 def test_backoff_scores(spark, documents, texts, monkeypatch):
     monkeypatch.setattr("tickwise.llm.language_model.BLOCK", 500, raising=False)  # several blocks and ranges
     monkeypatch.setattr("tickwise.llm.language_model.RANGE", 3000, raising=False)

@@ -56,7 +56,7 @@ def prepare(ids: list, texts: list[str | None]) -> Items:
             for i, h in enumerate(own.tolist()):
                 masks[h] = masks.get(h, 0) | 1 << i
             items.masks.append(masks)
-            if n < WORDS_PER_ERROR:
+            if n < OPENING:
                 items.short.setdefault(own.tobytes(), []).append(k)
                 continue
             pieces = n // WORDS_PER_ERROR + 1
@@ -91,7 +91,7 @@ def best_match(masks: dict[int, int], length: int, words: list[int]) -> tuple[in
     return best
 
 
-_MATCH = "doc_id long, item_id long, distance int, end_word long"
+_MATCH = "doc_id long, item_id long, distance int, end_word long, item_words long, text_words long"
 
 
 def _search(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
@@ -100,6 +100,7 @@ def _search(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.Reco
     present[openings & np.uint64(_PRESENT - 1)] = True
     for batch in batches:
         found: dict[tuple, tuple[int, int]] = {}
+        text_words: list[int] = []
         for texts in slices(batch.column(1)):
             words = words_of(texts)
             tried = set()
@@ -118,9 +119,10 @@ def _search(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.Reco
                     if distance <= budget:
                         key, match = (texts.row + t, item), (distance, first + end - int(words.first[t]))
                         found[key] = min(found.get(key, match), match)
+            counts = np.diff(words.first)
+            text_words += counts.tolist()
             if items.short:
-                counts = np.diff(words.first)
-                for t in np.flatnonzero((counts > 0) & (counts < WORDS_PER_ERROR)):
+                for t in np.flatnonzero((counts > 0) & (counts < OPENING)):
                     own = words.hashes[words.first[t] : words.first[t + 1]].tobytes()
                     found |= {(texts.row + int(t), k): (0, int(counts[t])) for k in items.short.get(own, ())}
         rows = pa.array([r for r, _ in found], pa.int64())
@@ -130,20 +132,23 @@ def _search(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.Reco
                 pa.array([items.ids[k] for _, k in found], pa.int64()),
                 pa.array([d for d, _ in found.values()], pa.int32()),
                 pa.array([e for _, e in found.values()], pa.int64()),
+                pa.array([items.lengths[k] for _, k in found], pa.int64()),
+                pa.array([text_words[r] for r, _ in found], pa.int64()),
             ],
-            ["doc_id", "item_id", "distance", "end_word"],
+            ["doc_id", "item_id", "distance", "end_word", "item_words", "text_words"],
         )
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that occur in ``documents(doc_id, text)``.
 
-    Returns ``doc_id, item_id, distance, end_word`` for each document and each
-    item of ``benchmark(item_id, text)`` within the budget of one word in
+    Returns ``doc_id, item_id, distance, end_word, item_words, text_words`` for
+    each document and each item of ``benchmark(item_id, text)`` within the budget of one word in
     ``WORDS_PER_ERROR``: the least word edit distance and the number of words
-    of the document up to the end of the closest occurrence. Items of fewer
-    words than that match only texts that consist of them alone; items and
-    documents without words match nothing. Repeated rows give repeated matches;
+    of the document up to the end of the closest occurrence, and the words of
+    item and document. Items of fewer words than that must occur unchanged, and
+    those of fewer than ``OPENING`` match only texts that consist of them alone;
+    items and documents without words match nothing. Repeated rows give repeated matches;
     null ids stay null. Other columns are ignored.
 
     The items are a query set: they go to the workers in blocks of bounded
