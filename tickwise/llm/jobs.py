@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwise.llm import quality
 from tickwise.llm.decontamination import benchmark_matches
+from tickwise.llm.divergence import source_divergence
+from tickwise.llm.importance import resampled
 from tickwise.llm.language_model import backoff_scores
 from tickwise.llm.line_runs import without_repeated_runs
 from tickwise.llm.near_duplicates import near_duplicates
@@ -70,3 +72,13 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     pages = main_text(read_corpus(spark, root, "pages").select("page_id", "url", "html"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How each source's vocabulary differs from the others of its language."""
+    return source_divergence(read_corpus(spark, root, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The twentieth of the documents that is drawn for its likeness to the benchmark."""
+    return resampled(read_corpus(spark, root, "documents"), read_corpus(spark, root, "benchmark"))
