@@ -15,6 +15,7 @@ from tickwise.llm.line_runs import without_repeated_runs
 from tickwise.llm.near_duplicates import near_duplicates
 from tickwise.llm.packing import packed
 from tickwise.llm.sharding import document_records, sharded
+from tickwise.llm.similarity_join import similar_documents
 from tickwise.llm.storage import read_corpus
 from tickwise.llm.wrappers import main_text
 
@@ -79,6 +80,11 @@ def source_audit(spark: SparkSession, root: str) -> DataFrame:
     return source_divergence(read_corpus(spark, root, "documents"))
 
 
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents tied by 80 % of their distinct five-word sequences."""
+    return similar_documents(read_corpus(spark, root, "documents"))
+
+
 def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
     """The twentieth of the documents that is drawn for its likeness to the benchmark."""
     return resampled(read_corpus(spark, root, "documents"), read_corpus(spark, root, "benchmark"))
