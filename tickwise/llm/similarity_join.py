@@ -45,6 +45,14 @@ def prefix_length(n: np.ndarray, share: int) -> np.ndarray:
     return n + (-share * n) // 100 + 1
 
 
+def least_shared(n: np.ndarray, m: np.ndarray, share: int) -> np.ndarray:
+    """Members that the prefixes of two sets of ``n`` and ``m`` must share: whatever
+    else they have in common lies behind the prefix that ends first."""
+    common = -(-share * (n + m) // (100 + share))
+    behind = np.maximum(n - prefix_length(n, share), m - prefix_length(m, share))
+    return np.maximum(common - behind, 1)
+
+
 def _lowest(values: np.ndarray, many: int) -> np.ndarray:
     return np.sort(np.partition(values, many - 1)[:many]) if many < len(values) else np.sort(values)
 
@@ -108,13 +116,15 @@ def _prefixes(batches: Iterator[pa.RecordBatch], size: int, share: int, frequent
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "node", "n"])
 
 
-def _sifted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs that share a member of their prefixes in the other orders too."""
+def _sifted(batches: Iterator[pa.RecordBatch], share: int) -> Iterator[pa.RecordBatch]:
+    """Pairs whose prefixes in the other orders share enough too."""
     for batch in batches:
-        lists = [[np.frombuffer(x, np.uint32) for x in batch.column(k).to_pylist()] for k in range(2, 6)]
-        share = lambda x, y: bool((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).any())
-        yes = [share(a, b) and share(c, d) for a, b, c, d in zip(*lists)]
-        yield pa.RecordBatch.from_arrays([c.filter(pa.array(yes, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
+        least = least_shared(batch.column(2).to_numpy(), batch.column(3).to_numpy(), share)
+        yes = np.ones(batch.num_rows, bool)
+        for k in (4, 6):
+            lists = [[np.frombuffer(x, np.uint32) for x in batch.column(c).to_pylist()] for c in (k, k + 1)]
+            yes &= np.array([int(np.isin(x, y).sum()) for x, y in zip(*lists)], int) >= least
+        yield pa.RecordBatch.from_arrays([c.filter(pa.array(yes)) for c in batch.columns[:2]], ["a", "b"])
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, share: int) -> DataFrame:
@@ -129,8 +139,10 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int,
             yield pa.RecordBatch.from_arrays([c.filter(yes) for c in batch.columns[:2]], ["a", "b"])
 
     side = lambda table, key, *columns: table.select(F.col("node").alias(key), *(F.col(c).alias(f"{key}_{c}") for c in columns)).hint("merge")
-    both = pairs.join(side(nodes, "a", "second", "third"), "a").join(side(nodes, "b", "second", "third"), "b")
-    near = stored(both.select("a", "b", "a_second", "b_second", "a_third", "b_third").mapInArrow(_sifted, "a long, b long"), "sifted")
+    lists = ["n_shingles", "second", "third"]
+    both = pairs.join(side(nodes, "a", *lists), "a").join(side(nodes, "b", *lists), "b")
+    both = both.select("a", "b", *(f"{x}_{c}" for c in lists for x in "ab"))
+    near = stored(both.mapInArrow(lambda batches: _sifted(batches, share), "a long, b long"), "sifted")
     full = near.join(side(texts, "a", "text"), "a").join(side(texts, "b", "text"), "b")
     return full.select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long")
 
@@ -166,27 +178,43 @@ def _spanning(linked: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
+def _facing(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of each of the two blocks that meet, and which pairs of them are
+    of different groups."""
+    block, group = rows.column("block").to_numpy(), rows.column("group").to_numpy()
+    left, right = (np.flatnonzero(block == rows.column(c)[0].as_py()) for c in "ij")
+    return left, right, group[left][:, None] != group[right][None, :]
+
+
+def _with_candidates(rows: pa.Table, share: int) -> pa.Table:
+    """The nodes of two blocks whose prefixes in the other orders share enough
+    with those of a node of the other block."""
+    left, right, near = _facing(rows)
+    n = rows.column("n_shingles").to_numpy()
+    low, high = np.minimum.outer(n[left], n[right]), np.maximum.outer(n[left], n[right])
+    near &= 100 * low >= share * high
+    least = least_shared(low, high, share)
+    for order in ("second", "third"):
+        if near.any():
+            near &= _common([np.frombuffer(x, np.uint32) for x in rows.column(order).to_pylist()], left, right) >= least
+    found = np.union1d(left[near.any(axis=1)], right[near.any(axis=0)])
+    return rows.select(["crowd", "i", "j", "block", "node", "group"]).take(pa.array(found))
+
+
 def _links_of_blocks(rows: pa.Table, size: int, share: int) -> pa.Table:
     """Links of different groups between two blocks of a crowd, or within one."""
+    left, right, near = _facing(rows)
     sets = [s.hashes[i:j] for t in slices(rows.column("text")) for s in [shingles_of(t, size)] for i, j in zip(s.first[:-1], s.first[1:])]
-    block, group, node = (rows.column(c).to_numpy() for c in ("block", "group", "node"))
     counts = np.array([len(s) for s in sets])
-    left = np.flatnonzero(block == rows.column("i")[0].as_py())
-    right = np.flatnonzero(block == rows.column("j")[0].as_py())
-    low, high = np.minimum.outer(counts[left], counts[right]), np.maximum.outer(counts[left], counts[right])
-    near = (group[left][:, None] != group[right][None, :]) & (100 * low >= share * high)
-    for seed in _SEEDS[1:]:
-        if near.any():
-            near &= _common([_lowest(mix(s ^ seed), m) for s, m in zip(sets, prefix_length(counts, share))], left, right) > 0
+    common = _common(sets, left, right)
     linked = np.zeros((len(sets), len(sets)), bool)
-    if near.any():
-        common = _common(sets, left, right)
-        linked[np.ix_(left, right)] = near & (100 * common >= share * (counts[left][:, None] + counts[right][None, :] - common))
+    linked[np.ix_(left, right)] = near & (100 * common >= share * (counts[left][:, None] + counts[right][None, :] - common))
     a, b = np.array(_spanning(linked | linked.T), np.int64).reshape(-1, 2).T
+    node = rows.column("node").to_numpy()
     return pa.table({"a": node[a], "b": node[b]})
 
 
-def _links_between_groups(shared: DataFrame, links: DataFrame, texts: DataFrame, size: int, share: int) -> DataFrame:
+def _links_between_groups(shared: DataFrame, links: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, share: int) -> DataFrame:
     """Links that the groups made by ``links`` still lack.
 
     Where several groups hold a sequence, its holders join the crowd of the group
@@ -207,9 +235,12 @@ def _links_between_groups(shared: DataFrame, links: DataFrame, texts: DataFrame,
     meets = F.sequence(F.lit(0), F.col("others") + F.when(is_main, 0).otherwise(F.col("mains")) - 1)
     dealt = members.join(sizes, "crowd").select("crowd", "node", "group", block.cast("int").alias("block"), F.explode(meets).alias("other"))
     dealt = dealt.select("*", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).drop("other")
-    return (
-        dealt.join(texts.hint("merge"), "node").groupBy("crowd", "i", "j")
-        .applyInArrow(lambda rows: _links_of_blocks(rows, size, share), "a long, b long")
+    pair = ["crowd", "i", "j"]
+    lists = nodes.select("node", "n_shingles", "second", "third").hint("merge")
+    kinds = "crowd long, i int, j int, block int, node long, group long"
+    near = stored(dealt.join(lists, "node").groupBy(*pair).applyInArrow(lambda rows: _with_candidates(rows, share), kinds), "near")
+    return near.join(texts.hint("merge"), "node").groupBy(*pair).applyInArrow(
+        lambda rows: _links_of_blocks(rows, size, share), "a long, b long"
     )
 
 
@@ -230,7 +261,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, share: int =
     read = stored(documents.mapInArrow(lambda b: _nodes(b, shingle_words, share), _NODES), "nodes")
     of_doc = read.where("node is not null").select("doc_id", "n_shingles", "node", "second", "third")
     usable = of_doc.where("doc_id is not null and n_shingles > 0")
-    nodes = usable.groupBy("node").agg(*(F.min_by(c, "doc_id").alias(c) for c in ("second", "third")), F.min("doc_id").alias("doc_id"))
+    nodes = usable.groupBy("node").agg(*(F.min_by(c, "doc_id").alias(c) for c in ("n_shingles", "second", "third")), F.min("doc_id").alias("doc_id"))
     nodes = stored(nodes, "distinct-nodes")
 
     often = read.where("frequent is not null").groupBy("frequent").agg(F.sum("times").alias("times"))
@@ -239,8 +270,13 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, share: int =
     held = documents.where("doc_id is not null").select("text")
     prefixes = held.mapInArrow(lambda b: _prefixes(b, shingle_words, share, frequent.value), "token long, node long, n int")
     once = prefixes.repartition("token").groupBy("token", "node").agg(F.first("n").alias("n"))
-    holders = F.count("*").over(Window.partitionBy("token")).alias("holders")
-    shared = stored(once.select("*", holders).where("holders > 1"), "shared")
+    # Holders whose sets differ too much in size to be linked, over any others between them, count as holders of different tokens.
+    by_size = Window.partitionBy("token").orderBy("n", "node")
+    gap = 100 * F.lag("n").over(by_size).cast("long") < share * F.col("n")
+    parts = once.withColumn("gap", F.coalesce(gap.cast("int"), F.lit(0))).withColumn("part", F.sum("gap").over(by_size))
+    holders = F.count("*").over(Window.partitionBy("token", "part")).alias("holders")
+    shared = parts.select(F.xxhash64("token", "part").alias("token"), "node", "n", holders).where("holders > 1")
+    shared = stored(shared, "shared")
 
     partners = shared.select("node").distinct().join(nodes.select("node", "doc_id").hint("merge"), "node")
     texts = documents.join(partners.hint("merge"), "doc_id").dropDuplicates(["node"]).select("node", "text")
@@ -255,7 +291,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, share: int =
     first = votes.groupBy("node").agg(F.max_by("centre.node", F.struct("count", "centre")).alias("b"))
     links = stored(confirmed(first.where("node <> b").select(F.col("node").alias("a"), "b")), "links")
 
-    links = stored(links.unionByName(_links_between_groups(shared, links, texts, shingle_words, share)), "links")
+    links = stored(links.unionByName(_links_between_groups(shared, links, nodes, texts, shingle_words, share)), "links")
 
     ids = lambda key: nodes.select(F.col("node").alias(key), F.col("doc_id").alias(f"{key}_doc"))
     between = links.join(ids("a"), "a").join(ids("b"), "b").select("a_doc", "b_doc")
