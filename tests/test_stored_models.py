@@ -74,6 +74,9 @@ def test_ingest_stream_survives_a_first_batch_of_failures(spark, data_root, tmp_
         ('[{"id":"a"}][{"id":"b"}]', None),
         ('[{"id":"a"}],[{"id":"b"}]', None),
         ('[{"id":"a"}]]}', None),
+        ('[{"id":"a"}]],"x":[1', None),
+        ('[{"id":"a"}]],"body":[[{"id":"b"}]', None),
+        ('[]],"end-of-payload":1,"x":[1', None),
         ("[null]", None),
         ('[{"id":"a"},{"id":', None),
         ('{"id":"a"}', None),
@@ -96,3 +99,22 @@ def test_outliers_do_not_move_the_volatility(spark):
     ticks = ticks.withColumn("extracted_at", moment).withColumn("extraction_date", F.to_date(moment))
     kept = audit.without_outliers(ticks)
     assert kept.count() == 30 and kept.where("price_usd > 100").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("prices", "kept"),
+    [
+        ([1.0, 1.0, 300.0, 300.0], [300.0, 300.0]),  # the median is the mean of the middle two, 150.5
+        ([1.0, 2.0, 201.0], [1.0, 2.0]),
+        ([1.0, 2.0, 200.0], [1.0, 2.0, 200.0]),
+        ([1.0, 500.0], [1.0, 500.0]),
+        ([2.0, 2.0, None, 500.0], [None, 2.0, 2.0]),
+    ],
+)
+def test_outliers_are_a_hundred_times_off_the_median(spark, prices, kept):
+    """Invented ticks of one day."""
+    rows = [(f"t{k}", "AAA", p, k) for k, p in enumerate(prices)]
+    ticks = spark.createDataFrame(rows, "price_id string, symbol string, price_usd double, k int")
+    moment = F.timestamp_seconds(F.lit(1_772_445_600) + F.col("k") * 60)
+    ticks = ticks.withColumn("extracted_at", moment).withColumn("extraction_date", F.to_date(moment))
+    assert [r.price_usd for r in audit.without_outliers(ticks).orderBy("price_usd").collect()] == kept

@@ -91,30 +91,25 @@ def collection_gaps(stg: DataFrame, min_missing_hours: int = 1) -> DataFrame:
     )
 
 
-def price_outliers(stg: DataFrame, factor: float = 100.0, min_ticks: int = 3, accuracy: int = 10_000) -> DataFrame:
+def price_outliers(stg: DataFrame, factor: float = 100.0, min_ticks: int = 3) -> DataFrame:
     """Staged ticks whose price is more than ``factor`` times above or below
     their symbol's median price of the same UTC day, for symbol-days with at
     least ``min_ticks`` priced ticks: ``price_id, symbol, extracted_at,
     price_usd, median_price, ratio``. Catches prices scaled by orders of
-    magnitude. The median is ``percentile_approx`` (a bounded sketch per
-    symbol-day, merged across partitions; the lower middle value), so a day
-    with very many ticks costs no more memory than any other."""
+    magnitude. The median is exact (of an even number, the mean of the middle
+    two); Spark keeps the counts of a symbol-day's distinct prices for it."""
     daily = (
         stg.where(F.col("price_usd").isNotNull())
         .groupBy("symbol", "extraction_date")
-        .agg(
-            F.count(F.lit(1)).alias("__n"),
-            F.percentile_approx("price_usd", 0.5, accuracy).alias("median_price"),
-        )
+        .agg(F.count(F.lit(1)).alias("__n"), F.median("price_usd").alias("median_price"))
         .where(F.col("__n") >= min_ticks)
         .drop("__n")
     )
-    ratio = F.col("price_usd") / F.col("median_price")
+    price, median = F.col("price_usd"), F.col("median_price")
     return (
         stg.join(daily, ["symbol", "extraction_date"])
-        .withColumn("ratio", ratio)
-        .where((F.col("ratio") > factor) | (F.col("ratio") < 1.0 / factor))
-        .select("price_id", "symbol", "extracted_at", "price_usd", "median_price", "ratio")
+        .where((price > factor * median) | (price < median / factor))
+        .select("price_id", "symbol", "extracted_at", "price_usd", "median_price", (price / median).alias("ratio"))
     )
 
 

@@ -9,7 +9,7 @@ shuffle, so a large asset never has to be sorted in one task.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -215,6 +215,18 @@ def hourly_performance(stg: DataFrame) -> DataFrame:
     return _performance(hourly_aggregates(stg))
 
 
+def hourly_performance_refreshed(mart: DataFrame, stg: DataFrame, dates: list[date]) -> DataFrame:
+    """``hourly_performance(stg)`` after rows of ``dates`` came in since ``mart`` was
+    computed. Only the ticks of these dates are read and aggregated; the other
+    hours come from the mart, and the changes from the previous hour are
+    computed anew, since they may reach into the days after."""
+    touched = F.col("extraction_date").isin(dates)
+    # Staging leaves no invalid price, which the mart would have to tell.
+    kept = mart.where(~touched).withColumn("invalid_price_records", F.lit(0).cast("long"))
+    new = hourly_aggregates(stg.where(touched))
+    return _performance(kept.select(new.columns).unionByName(new))
+
+
 def hourly_performance_since(stg: DataFrame, start: str | datetime | int) -> DataFrame:
     """``hourly_performance(stg)`` restricted to hours at or after ``start``.
 

@@ -65,21 +65,17 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_prices_job(spark: SparkSession, root: str) -> DataFrame:
     """Stage the raw price table and store it partitioned by extraction date."""
-    staged = P.stage_prices(_raw(spark, root))
-    out = warehouse.job_root(spark, "stage_prices")
-    warehouse.replace_table(
-        staged, out, "staged_prices", partition_by=["extraction_date"], sort_within=["symbol", "extracted_at"]
-    )
+    prepare(spark)
+    out = warehouse.store_of(spark, root)
+    marts.store_staged_prices(stored_prices(spark, root, out), out)
     return warehouse.read_table(spark, out, "staged_prices").select(*P.STAGED_COLUMNS)
 
 
 def hourly_performance_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the hourly performance mart over all history and store it in full."""
-    mart = marts.with_hour_date(P.hourly_performance(P.clean_prices(_raw(spark, root))))
-    out = warehouse.job_root(spark, "hourly_performance")
-    warehouse.replace_table(
-        mart, out, "hourly_performance", partition_by=["extraction_date"], sort_within=["symbol", "extraction_hour"]
-    )
+    prepare(spark)
+    out = warehouse.store_of(spark, root)
+    marts.store_hourly_mart(P.hourly_performance(P.clean_prices(stored_prices(spark, root, out))), out)
     return marts.read_hourly_mart(spark, out).select(*P.HOURLY_PERFORMANCE_COLUMNS)
 
 
@@ -111,8 +107,9 @@ def latest_prices_df(spark: SparkSession, root: str, as_of: AsOf = None) -> Data
 
 def latest_prices_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the latest-prices mart for the evaluation day and store it in full."""
-    mart = latest_prices_df(spark, root)
-    out = warehouse.job_root(spark, "latest_prices")
+    prepare(spark)
+    out = warehouse.store_of(spark, root)
+    mart = P.latest_prices(P.clean_prices(stored_prices(spark, root, out)), resolve_as_of(spark, None))
     warehouse.replace_table(mart, out, "latest_prices")
     return warehouse.read_table(spark, out, "latest_prices")
 
@@ -158,8 +155,9 @@ def run_monitoring_df(spark: SparkSession, root: str, as_of: AsOf = None) -> Dat
 
 def run_monitoring_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the 30-day run monitoring mart and store it in full."""
-    mart = run_monitoring_df(spark, root)
-    out = warehouse.job_root(spark, "run_monitoring")
+    prepare(spark)
+    out = warehouse.store_of(spark, root)
+    mart = R.run_monitoring(stored_run_log(spark, root, out), resolve_as_of(spark, None))
     warehouse.replace_table(mart, out, "run_monitoring")
     return warehouse.read_table(spark, out, "run_monitoring")
 
@@ -280,12 +278,13 @@ def alert_feed_job(spark: SparkSession, root: str) -> DataFrame:
 # --- dashboard reports ----------------------------------------------------------
 
 
-def stored_hourly_mart(spark: SparkSession) -> DataFrame | None:
-    """The hourly mart in the session's warehouse, in folders by date; None
-    without a warehouse or before the mart was first built."""
+def stored_hourly_mart(spark: SparkSession, root: str) -> DataFrame | None:
+    """The hourly mart of the tables under ``root`` in the session's warehouse,
+    in folders by date; None without a warehouse or before the mart was first
+    built."""
     if not spark.conf.get("tickwise.warehouse", None):
         return None
-    return warehouse.read_table(spark, warehouse.job_root(spark, "hourly_performance"), "hourly_performance")
+    return warehouse.read_table(spark, warehouse.store_of(spark, root), "hourly_performance")
 
 
 def recent_hourly_df(spark: SparkSession, root: str, as_of: AsOf = None, hours: int = 48) -> DataFrame:
@@ -293,7 +292,7 @@ def recent_hourly_df(spark: SparkSession, root: str, as_of: AsOf = None, hours:
     else from the ticks (see ``hourly_performance_since``)."""
     prepare(spark)
     as_of = resolve_as_of(spark, as_of)
-    hourly = stored_hourly_mart(spark)
+    hourly = stored_hourly_mart(spark, root)
     if hourly is None:
         start = clock.to_micros(as_of) - hours * H.HOUR
         hourly = P.hourly_performance_since(P.clean_prices(_raw(spark, root)), start)
@@ -421,7 +420,7 @@ def store_check_failures_job(spark: SparkSession, root: str) -> DataFrame:
     check (a ``check_name=`` folder each), and return them."""
     as_of = resolve_as_of(spark, None)
     failures = Q.check_failures(_staged(spark, root), R.stage_runs(_runs(spark, root)), as_of)
-    out = warehouse.job_root(spark, "check_failures")
+    out = warehouse.store_of(spark, root)
     warehouse.replace_table(failures, out, "check_failures", partition_by=["check_name"])
     return warehouse.read_table(spark, out, "check_failures").select("check_name", "model", "record_id")
 
@@ -521,7 +520,7 @@ def ingest_landings(spark: SparkSession, root: str, landings: DataFrame, out: st
 
 def ingest_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
     """Audited ingest of every landed response into a fresh store."""
-    out = warehouse.job_root(spark, "ingest")
+    out = warehouse.store_of(spark, root)
     return ingest_landings(spark, root, _snapshots(spark, root), out)
 
 
@@ -560,17 +559,18 @@ def load_prices(
 
 def enforce_constraints_job(spark: SparkSession, root: str) -> DataFrame:
     """Validate all normalized landings as one batch; quarantine violating
-    rows and append the rest to a fresh store; return violation counts."""
+    rows and append the rest to the store; return violation counts. Rows that
+    an earlier run appended are violations the next time."""
     batch = snapshots.normalize_snapshots(_snapshots(spark, root))
-    out = warehouse.job_root(spark, "constraints")
-    return load_prices(batch, tables.price_ticks(spark, root), out, on_violation="quarantine")
+    out = warehouse.store_of(spark, root)
+    return load_prices(batch, stored_prices(spark, root, out), out, on_violation="quarantine")
 
 
 def upsert_run_log_job(spark: SparkSession, root: str) -> DataFrame:
     """Apply all run-log writes to the stored run log and store the result."""
     prepare(spark)
-    merged = runlog.upsert_run_log(tables.pipeline_runs(spark, root), tables.run_events(spark, root))
-    out = warehouse.job_root(spark, "run_log")
+    out = warehouse.store_of(spark, root)
+    merged = runlog.upsert_run_log(stored_run_log(spark, root, out), tables.run_events(spark, root))
     warehouse.replace_table(merged, out, "pipeline_runs")
     return warehouse.read_table(spark, out, "pipeline_runs")
 
@@ -578,9 +578,9 @@ def upsert_run_log_job(spark: SparkSession, root: str) -> DataFrame:
 def build_marts_job(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild staged tables and marts from the base tables into a fresh store."""
     prepare(spark)
-    out = warehouse.job_root(spark, "marts")
+    out = warehouse.store_of(spark, root)
     return marts.build_marts(
-        spark, tables.price_ticks(spark, root), tables.pipeline_runs(spark, root), out, resolve_as_of(spark, None)
+        spark, stored_prices(spark, root, out), stored_run_log(spark, root, out), out, resolve_as_of(spark, None)
     )
 
 

@@ -20,6 +20,7 @@ import json
 import tempfile
 import time
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -59,6 +60,30 @@ def job_root(spark: SparkSession, purpose: str) -> str:
     return f"{warehouse.rstrip('/')}/{purpose}" if warehouse else new_root(spark, purpose)
 
 
+def store_of(spark: SparkSession, root: str) -> str:
+    """The one folder for all that is derived from the tables under ``root``:
+    appended rows, the run log, staged tables and marts. With a warehouse it is
+    the same on every run, so that each job finds what the others stored;
+    else it is a fresh one."""
+    source = root.rstrip("/")
+    return job_root(spark, f"{source.rsplit('/', 1)[-1]}-{zlib.crc32(source.encode()):08x}")
+
+
+def name_table(spark: SparkSession, root: str, table: str, namespace: str) -> str:
+    """Make the current version of ``table`` known to Spark's catalog as
+    ``<namespace>.<table>``, for SQL from any session of the catalog. A later
+    call moves the name to the then current version in one step."""
+    name = f"{namespace}.{table}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{root}/catalog'")
+    path = current_version(spark, root, table)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        schema = read_marker(spark, f"{root}/{table}/{current_marker(spark, root, table)}")
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+    return name
+
+
 def write_marker(spark: SparkSession, path: str, schema: StructType) -> None:
     """A new marker file at ``path`` that holds ``schema``."""
     fs, jpath = _hadoop_fs(spark, path)
