@@ -28,6 +28,7 @@ from tickwise.operators import market as M
 from tickwise.operators import prices as P
 from tickwise.operators import quality as Q
 from tickwise.operators import reports as RP
+from tickwise.operators import risk
 from tickwise.operators import runs as R
 from tickwise.plans import ingest, marts, warehouse
 from tickwise.sources import snapshots, tables
@@ -628,6 +629,23 @@ def outlier_free_hourly_performance_job(spark: SparkSession, root: str) -> DataF
     return P.hourly_performance(audit.without_outliers(P.clean_prices(_raw(spark, root))))
 
 
+def day_prices_df(spark: SparkSession, root: str) -> DataFrame:
+    """Price of each symbol at the end of each day, without outliers. Written
+    once, because the risk figures read the few rows several times."""
+    warehouse.shared_dir(spark)
+    return risk.day_prices(outlier_free_hourly_performance_job(spark, root)).checkpoint()
+
+
+def risk_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Value at risk, expected shortfall and maximum drawdown per symbol."""
+    return risk.risk_metrics(day_prices_df(spark, root))
+
+
+def price_correlations_job(spark: SparkSession, root: str) -> DataFrame:
+    """How closely the daily returns of every two symbols move together."""
+    return risk.price_correlations(day_prices_df(spark, root))
+
+
 def price_outliers_job(spark: SparkSession, root: str) -> DataFrame:
     """Staged ticks priced over 100 times above or below their symbol's daily median."""
     return audit.price_outliers(_staged(spark, root))
