@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickwise import clock
 from tickwise.operators import alerts as A
 from tickwise.operators import audit
-from tickwise.operators import constraints, runlog
+from tickwise.operators import constraints, forecast, runlog
 from tickwise.operators import health as H
 from tickwise.operators import market as M
 from tickwise.operators import prices as P
@@ -646,6 +646,17 @@ def price_correlations_job(spark: SparkSession, root: str) -> DataFrame:
     return risk.price_correlations(day_prices_df(spark, root))
 
 
+def price_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of each symbol's price on the last seven dates, with its error.
+    The mean error of each date is stored as ``forecast_accuracy``."""
+    out = warehouse.store_of(spark, root)
+    warehouse.shared_dir(spark)
+    hourly = outlier_free_hourly_performance_job(spark, root).select("symbol", "extraction_hour", "avg_price_usd").checkpoint()
+    found = forecast.price_forecast(hourly, risk.day_prices(hourly), resolve_as_of(spark, None)).checkpoint()
+    warehouse.replace_table(forecast.forecast_accuracy(found), out, "forecast_accuracy")
+    return found
+
+
 def price_outliers_job(spark: SparkSession, root: str) -> DataFrame:
     """Staged ticks priced over 100 times above or below their symbol's daily median."""
     return audit.price_outliers(_staged(spark, root))
