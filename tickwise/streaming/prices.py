@@ -1,7 +1,7 @@
 """Streaming forms of the price models.
 
 * ``stream_dedup``, ``stream_hourly_aggregates`` and ``stream_daily_ohlc``
-  land every micro-batch of raw ticks (partitioned by date, optionally by
+  land every micro-batch of raw ticks (sorted by date, optionally by
   hour), then recompute only the buckets the batch touched - a ``(symbol,
   extracted_at)`` key, a symbol-hour or a symbol-day - from the landed rows
   of the touched dates (or hours).
@@ -25,40 +25,31 @@ from pyspark.sql import functions as F
 
 from tickwise import clock
 from tickwise.operators import prices as P
-from tickwise.streaming.common import newest_per_bucket, read_batches, read_versions, write_batch
+from tickwise.streaming.common import BATCH, newest_per_bucket, read_batches, write_batch
 
 PRESENT = "__present"
 
 
-def _layout(by_hour: bool) -> list[str]:
-    return ["extraction_date", "extraction_hour_of_day"] if by_hour else ["extraction_date"]
+#: When a landed tick was extracted, to the day or hour.
+PERIOD = "landed_period"
 
 
-def _with_layout(df: DataFrame) -> DataFrame:
-    return df.withColumn("extraction_date", F.to_date("extracted_at")).withColumn(
-        "extraction_hour_of_day", F.hour("extracted_at")
-    )
+def land(batch: DataFrame, bronze: str, batch_id: int, by_hour: bool = False) -> None:
+    """Store a micro-batch of raw ticks, sorted by day (or hour with
+    ``by_hour``), symbol and time inside each file."""
+    period = F.date_trunc("hour" if by_hour else "day", "extracted_at")
+    landed = batch.withColumn(PERIOD, period).sortWithinPartitions(PERIOD, "symbol", "extracted_at")
+    write_batch(landed, bronze, batch_id)
 
 
-def land(batch: DataFrame, bronze: str, batch_id: int, by_hour: bool = False) -> None:
-    """Append a micro-batch of raw ticks to the landed copy, partitioned by
-    date (and hour of day with ``by_hour``), sorted by symbol and time inside
-    each file."""
-    cols = _layout(by_hour)
-    out = _with_layout(batch)
-    if not by_hour:
-        out = out.drop("extraction_hour_of_day")
-    write_batch(out.sortWithinPartitions(*cols, "symbol", "extracted_at"), bronze, batch_id, cols)
-
-
-def landed_on_touched_dates(spark: SparkSession, bronze: str, batch: DataFrame, by_hour: bool = False) -> DataFrame:
-    """Landed raw rows (all batches so far) of the dates - or, for a copy
-    landed ``by_hour``, the hours - that ``batch`` touches. The semi join on
-    partition columns prunes every other folder."""
-    cols = _layout(by_hour)
-    touched = _with_layout(batch).select(*cols).distinct()
-    landed = read_batches(spark, bronze)
-    return landed.join(touched, cols, "left_semi").select(*P.RAW_COLUMNS)
+def landed_in_touched_periods(spark: SparkSession, bronze: str, batch_id: int) -> DataFrame:
+    """Landed raw rows, of this batch and those before, of the days or hours that
+    batch ``batch_id`` touches. The periods of a batch are few, so they are named
+    in the filter, which reaches the files' statistics."""
+    landed = read_batches(spark, bronze).where(F.col(BATCH) <= batch_id)
+    touched = [row[0] for row in landed.where(F.col(BATCH) == batch_id).select(F.unix_micros(PERIOD)).distinct().collect()]
+    periods = [F.timestamp_micros(F.lit(t)) for t in touched]
+    return landed.where(F.col(PERIOD).isin(periods) if periods else F.lit(False)).select(*P.RAW_COLUMNS)
 
 
 def bucket_processor(
@@ -88,7 +79,7 @@ def bucket_processor(
         try:
             land(batch, bronze, batch_id, by_hour)
             touched = bucket_of(batch)
-            landed = landed_on_touched_dates(spark, bronze, batch, by_hour)
+            landed = landed_in_touched_periods(spark, bronze, batch_id)
             result = compute(landed).join(touched, list(bucket), "left_semi").withColumn(PRESENT, F.lit(True))
             tombstones = touched.withColumn(PRESENT, F.lit(False))
             write_batch(result.unionByName(tombstones, allowMissingColumns=True), out, batch_id)
@@ -100,7 +91,7 @@ def bucket_processor(
 
 def read_buckets(spark: SparkSession, out: str, bucket: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Current rows of a bucketed stream output."""
-    written = read_versions(spark, out)
+    written = read_batches(spark, out)
     return newest_per_bucket(written, bucket).where(F.col(PRESENT)).select(*columns)
 
 
@@ -159,13 +150,13 @@ def _as_latest(df: DataFrame) -> DataFrame:
 
 def read_latest(spark: SparkSession, out: str) -> DataFrame:
     """Newest tick of every symbol over all days, with its classes."""
-    per_day = newest_per_bucket(read_versions(spark, out), ["symbol", "extraction_date"])
+    per_day = newest_per_bucket(read_batches(spark, out), ["symbol", "extraction_date"])
     return _as_latest(per_day)
 
 
 def read_latest_on(spark: SparkSession, out: str, as_of) -> DataFrame:
     """The latest prices of ``as_of``'s UTC date, as ``latest_prices`` gives them."""
-    per_day = newest_per_bucket(read_versions(spark, out), ["symbol", "extraction_date"])
+    per_day = newest_per_bucket(read_batches(spark, out), ["symbol", "extraction_date"])
     return _as_latest(per_day.where(F.col("extraction_date") == F.lit(clock.utc_date(as_of))))
 
 
@@ -177,7 +168,7 @@ def tick_processor(out: str) -> Callable[[DataFrame, int], None]:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ticks = P.clean_prices(batch).select(*TICK_COLUMNS, "extraction_date")
-        write_batch(ticks, out, batch_id, ["extraction_date"])
+        write_batch(ticks, out, batch_id)
 
     return process
 
