@@ -200,6 +200,17 @@ def test_packing_is_a_round_trip(documents, texts):
         assert total <= 1024 and total & (total - 1) == 0 and set(own.sequence_length) == {total}
 
 
+def test_long_runs_of_white_space_are_packed(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["\n" * 3_000_000, "a" + " " * 1_000_000 + "b <|endoftext|>\n"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packed(table, VOCABULARY_FILES).toPandas()
+    for doc_id, own in pieces.groupby("doc_id"):
+        found = np.frombuffer(b"".join(own.sort_values("start").ids), "<u4").tolist()
+        assert found == [*tokenizer.encode(texts[doc_id], add_special_tokens=False).ids, END]
+
+
 def test_shards_have_equal_size_and_no_gaps(documents):
     records = document_records(documents.where("length(text) < 10000 or text is null"))
     rows = sharded(records, 5).toPandas()

@@ -27,6 +27,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
+from tokenizers import Tokenizer
 
 #: Context lengths, longest first.
 TIERS = (1024, 512, 256)
@@ -56,6 +57,20 @@ def encoding(ranks: bytes, settings: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _patient(settings: bytes) -> Tokenizer:
+    return Tokenizer.from_str(settings.decode())
+
+
+def token_ids(text: str, ranks: bytes, settings: bytes) -> np.ndarray:
+    """Ids of a text of any length. The fast encoder gives up on runs of hundreds of
+    thousands of spaces or line feeds; another one reads the same vocabulary."""
+    try:
+        return encoding(ranks, settings).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_patient(settings).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def pack(pieces: list[Piece], tiers: tuple[int, ...] = TIERS) -> tuple[list[list[Piece]], list[Piece]]:
     """Full sequences made of ``pieces``, and the pieces left when no window
     can be filled. No piece is longer than the longest tier."""
@@ -129,7 +144,7 @@ def packed(documents: DataFrame, vocabulary: str, with_ids: bool = True) -> Data
     document's tokens with its end id; ``sequence_id, offset`` say where it
     lies, ``sequence_length`` and ``step_id`` describe the sequence. ``ids``
     holds the tokens themselves, or null if not ``with_ids``. A null or empty
-    text is its end id alone; repeated rows are packed again; a null doc_id
+    text is its end id alone; texts may be of any length; repeated rows are packed again; a null doc_id
     stays null; other columns are ignored. ``vocabulary`` is the path of two
     files without their suffixes, ``.tiktoken`` with the ranks and ``.json`` with
     the special tokens, read once on the driver. A special token that a text
@@ -138,7 +153,7 @@ def packed(documents: DataFrame, vocabulary: str, with_ids: bool = True) -> Data
     files = documents.sparkSession.sparkContext.broadcast(files)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(*files.value).encode_to_numpy
+        vocabulary = files.value
         base = TaskContext.get().partitionId() << 33
         made = made_steps = waiting = 0
         whole: list[list[Piece]] = []
@@ -166,7 +181,7 @@ def packed(documents: DataFrame, vocabulary: str, with_ids: bool = True) -> Data
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", allowed_special="all"), np.uint32(END))
+                ids = np.append(token_ids(text.as_py() or "", *vocabulary), np.uint32(END))
                 piece = Piece(doc_id, 0, ids, len(ids))
                 waiting += len(ids)
                 while len(piece.ids) >= TIERS[0]:
