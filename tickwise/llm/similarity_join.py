@@ -36,7 +36,7 @@ BLOCK, BLOCK_MEMBERS = 1_000, 1_000_000
 COLUMNS = 4_096
 
 _SEEDS = np.random.default_rng(12).integers(1, 2**63, 3, dtype=np.uint64)
-_NODES = "doc_id long, n_shingles long, node long, second binary, third binary, frequent long, times long"
+_NODES = "doc_id long, n_shingles long, node long, frequent long, times long"
 
 
 def prefix_length(n: np.ndarray, share: int) -> np.ndarray:
@@ -68,10 +68,24 @@ def _node_of(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
-def _nodes(batches: Iterator[pa.RecordBatch], size: int, share: int) -> Iterator[pa.RecordBatch]:
-    """Each document's node and its prefixes in the random orders, and the
-    sequences that several documents of a slice hold."""
-    names = ["doc_id", "n_shingles", "node", "second", "third", "frequent", "times"]
+def _nodes(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Each document's node, and the sequences that several documents of a slice hold."""
+    names = ["doc_id", "n_shingles", "node", "frequent", "times"]
+    for batch in batches:
+        for texts in slices(batch.column(1)):
+            sets = shingles_of(texts, size)
+            known, times = np.unique(sets.hashes, return_counts=True)
+            known, times = known[times > 1], times[times > 1]
+            docs = [batch.column(0).slice(texts.row, len(texts)), pa.array(np.diff(sets.first)), pa.array(_node_of(sets.hashes, sets.first))]
+            often = [pa.array(known.view(np.int64)), pa.array(times)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.concat_arrays([c, pa.nulls(len(known), c.type)]) for c in docs] + [pa.concat_arrays([pa.nulls(len(texts), c.type), c]) for c in often],
+                names,
+            )
+
+
+def _other_prefixes(batches: Iterator[pa.RecordBatch], size: int, share: int) -> Iterator[pa.RecordBatch]:
+    """The prefixes of nodes in the random orders."""
     for batch in batches:
         for texts in slices(batch.column(1)):
             sets = shingles_of(texts, size)
@@ -82,13 +96,8 @@ def _nodes(batches: Iterator[pa.RecordBatch], size: int, share: int) -> Iterator
                 # Half of a hash is enough to find what two lists share.
                 own = (mix(sets.hashes ^ seed) >> np.uint64(32)).astype(np.uint32)
                 lists.append(_binary([_lowest(own[a:b], m) for a, b, m in zip(sets.first[:-1], sets.first[1:], many)]))
-            known, times = np.unique(sets.hashes, return_counts=True)
-            known, times = known[times > 1], times[times > 1]
-            docs = [batch.column(0).slice(texts.row, len(texts)), pa.array(counts), pa.array(_node_of(sets.hashes, sets.first)), *lists]
-            often = [pa.array(known.view(np.int64)), pa.array(times)]
             yield pa.RecordBatch.from_arrays(
-                [pa.concat_arrays([c, pa.nulls(len(known), c.type)]) for c in docs] + [pa.concat_arrays([pa.nulls(len(texts), c.type), c]) for c in often],
-                names,
+                [batch.column(0).slice(texts.row, len(texts)), pa.array(counts), *lists], ["node", "n_shingles", "second", "third"]
             )
 
 
@@ -127,7 +136,7 @@ def _sifted(batches: Iterator[pa.RecordBatch], share: int) -> Iterator[pa.Record
         yield pa.RecordBatch.from_arrays([c.filter(pa.array(yes)) for c in batch.columns[:2]], ["a", "b"])
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, share: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, lists: DataFrame, texts: DataFrame, size: int, share: int) -> DataFrame:
     """The ``pairs`` of nodes that pass the other orders and are similar."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,9 +148,9 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int,
             yield pa.RecordBatch.from_arrays([c.filter(yes) for c in batch.columns[:2]], ["a", "b"])
 
     side = lambda table, key, *columns: table.select(F.col("node").alias(key), *(F.col(c).alias(f"{key}_{c}") for c in columns)).hint("merge")
-    lists = ["n_shingles", "second", "third"]
-    both = pairs.join(side(nodes, "a", *lists), "a").join(side(nodes, "b", *lists), "b")
-    both = both.select("a", "b", *(f"{x}_{c}" for c in lists for x in "ab"))
+    columns = ["n_shingles", "second", "third"]
+    both = pairs.join(side(lists, "a", *columns), "a").join(side(lists, "b", *columns), "b")
+    both = both.select("a", "b", *(f"{x}_{c}" for c in columns for x in "ab"))
     near = stored(both.mapInArrow(lambda batches: _sifted(batches, share), "a long, b long"), "sifted")
     full = near.join(side(texts, "a", "text"), "a").join(side(texts, "b", "text"), "b")
     return full.select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long")
@@ -214,7 +223,7 @@ def _links_of_blocks(rows: pa.Table, size: int, share: int) -> pa.Table:
     return pa.table({"a": node[a], "b": node[b]})
 
 
-def _links_between_groups(shared: DataFrame, links: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, share: int) -> DataFrame:
+def _links_between_groups(shared: DataFrame, links: DataFrame, lists: DataFrame, texts: DataFrame, size: int, share: int) -> DataFrame:
     """Links that the groups made by ``links`` still lack.
 
     Where several groups hold a sequence, its holders join the crowd of the group
@@ -236,9 +245,8 @@ def _links_between_groups(shared: DataFrame, links: DataFrame, nodes: DataFrame,
     dealt = members.join(sizes, "crowd").select("crowd", "node", "group", block.cast("int").alias("block"), F.explode(meets).alias("other"))
     dealt = dealt.select("*", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).drop("other")
     pair = ["crowd", "i", "j"]
-    lists = nodes.select("node", "n_shingles", "second", "third").hint("merge")
     kinds = "crowd long, i int, j int, block int, node long, group long"
-    near = stored(dealt.join(lists, "node").groupBy(*pair).applyInArrow(lambda rows: _with_candidates(rows, share), kinds), "near")
+    near = stored(dealt.join(lists.hint("merge"), "node").groupBy(*pair).applyInArrow(lambda rows: _with_candidates(rows, share), kinds), "near")
     return near.join(texts.hint("merge"), "node").groupBy(*pair).applyInArrow(
         lambda rows: _links_of_blocks(rows, size, share), "a long, b long"
     )
@@ -258,10 +266,10 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, share: int =
     doc_id count as one document; a row without doc_id stands alone, with a
     null component. Other columns are ignored; an empty table gives no rows."""
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    read = stored(documents.mapInArrow(lambda b: _nodes(b, shingle_words, share), _NODES), "nodes")
-    of_doc = read.where("node is not null").select("doc_id", "n_shingles", "node", "second", "third")
+    read = stored(documents.mapInArrow(lambda b: _nodes(b, shingle_words), _NODES), "nodes")
+    of_doc = read.where("node is not null").select("doc_id", "n_shingles", "node")
     usable = of_doc.where("doc_id is not null and n_shingles > 0")
-    nodes = usable.groupBy("node").agg(*(F.min_by(c, "doc_id").alias(c) for c in ("n_shingles", "second", "third")), F.min("doc_id").alias("doc_id"))
+    nodes = usable.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     nodes = stored(nodes, "distinct-nodes")
 
     often = read.where("frequent is not null").groupBy("frequent").agg(F.sum("times").alias("times"))
@@ -281,7 +289,8 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, share: int =
     partners = shared.select("node").distinct().join(nodes.select("node", "doc_id").hint("merge"), "node")
     texts = documents.join(partners.hint("merge"), "doc_id").dropDuplicates(["node"]).select("node", "text")
     texts = stored(texts, "texts")
-    confirmed = lambda pairs: _confirmed(pairs, nodes, texts, shingle_words, share)
+    sifting = lambda batches: _other_prefixes(batches, shingle_words, share)
+    lists = stored(texts.select("node", "text").mapInArrow(sifting, "node long, n_shingles long, second binary, third binary"), "lists")
 
     # The node whose sequences most others share is the likeliest to be linked with them.
     some = shared.where(F.pmod("token", F.lit(SAMPLE)) == 0)
@@ -289,9 +298,9 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, share: int =
     centre = some.join(support, "node").groupBy("token").agg(F.max(F.struct("support", "node")).alias("centre"))
     votes = some.join(centre, "token").groupBy("node", "centre").count()
     first = votes.groupBy("node").agg(F.max_by("centre.node", F.struct("count", "centre")).alias("b"))
-    links = stored(confirmed(first.where("node <> b").select(F.col("node").alias("a"), "b")), "links")
+    links = stored(_confirmed(first.where("node <> b").select(F.col("node").alias("a"), "b"), lists, texts, shingle_words, share), "links")
 
-    links = stored(links.unionByName(_links_between_groups(shared, links, nodes, texts, shingle_words, share)), "links")
+    links = stored(links.unionByName(_links_between_groups(shared, links, lists, texts, shingle_words, share)), "links")
 
     ids = lambda key: nodes.select(F.col("node").alias(key), F.col("doc_id").alias(f"{key}_doc"))
     between = links.join(ids("a"), "a").join(ids("b"), "b").select("a_doc", "b_doc")
