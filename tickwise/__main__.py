@@ -3,8 +3,8 @@
     spark-submit -m tickwise hourly_performance /data/tables /data/out/hourly
     python -m tickwise alert_feed /data/tables /data/out/alerts --as-of 2026-03-31T23:59:59Z
 
-A job name is a function ``<name>_job`` of ``tickwise.plans.jobs`` or
-``tickwise.streaming.jobs``. The result is written as Parquet to the output
+A job name is a function ``<name>_job`` of ``tickwise.plans.jobs``,
+``tickwise.plans.refresh`` or ``tickwise.streaming.jobs``. The result is written as Parquet to the output
 folder, which must not exist yet.
 """
 
@@ -15,12 +15,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tickwise.plans import jobs
+from tickwise.plans import jobs, refresh
 from tickwise.streaming import jobs as stream_jobs
 
 
 def resolve(name: str):
-    for module in (jobs, stream_jobs):
+    for module in (jobs, refresh, stream_jobs):
         job = getattr(module, f"{name}_job", None)
         if job is not None:
             return job
