@@ -20,8 +20,8 @@ def test_latency_counts_and_bounds(spark, data_root):
             assert abs(rank - q * len(g)) <= 0.01 * len(g) + 1
 
 
-def test_price_outliers_match_exact_lower_median(spark, data_root):
-    import math
+def test_price_outliers_match_exact_median(spark, data_root):
+    import statistics
 
     from tickwise.operators import prices
 
@@ -32,8 +32,7 @@ def test_price_outliers_match_exact_lower_median(spark, data_root):
     for _, g in pdf.dropna(subset=["price_usd"]).groupby(["symbol", "extraction_date"]):
         if len(g) < 3:
             continue
-        values = sorted(g["price_usd"])
-        median = values[math.ceil(0.5 * len(values)) - 1]
+        median = statistics.median(g["price_usd"])
         for r in g.itertuples():
             if r.price_usd / median > 100 or r.price_usd / median < 0.01:
                 want.append((r.price_id, round(median, 12)))
