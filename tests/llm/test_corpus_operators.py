@@ -234,6 +234,38 @@ def test_later_copies_of_line_runs_go(spark):
     assert found[0] == (texts[0], 0) and found[9] == (None, 0) and found[10] == ("", 0) and found[None] == (texts[0], 0)
 
 
+def test_lines_count_by_their_words(spark):
+    """Made-up code with a deeply indented brace, and a passage without spaces."""
+    brace = " " * 60 + "}"
+    passage = "\n".join("".join(chr(0x4E00 + (7 * k + 13 * n) % 5000) for n in range(200)) for k in range(20))
+    texts = [f"if a:\n{brace}\nb", f"if c:\n{brace}\nd", f"{passage}\n甲", f"乙\n\n{passage}\n \n丙"]
+    table = spark.createDataFrame([(k, t, k, "x") for k, t in enumerate(texts)], "doc_id long, text string, version long, `_removed` string")
+    found = without_repeated_runs(table).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [*texts[:3], "乙\n\n丙"] and [r.removed_lines for r in found] == [0, 0, 0, 20]
+    assert [(r.version, r["_removed"]) for r in found] == [(k, "x") for k in range(4)]
+
+
+def test_line_runs_equal_brute_force(spark):
+    """Few distinct lines, blank ones among them, so that runs repeat and overlap."""
+    rng = random.Random(11)
+    lines = ["a b c", "d", "e f", "g  h\ti j", "k l", "m", "", " "]
+    texts = ["\n".join(rng.choice(lines) for _ in range(rng.randrange(25))) for _ in range(25)]
+    units = [re.split(r"\n(?=[^\S\n]*\S)", t) for t in texts]
+    runs = []
+    for d, unit in enumerate(units):
+        for i, j in itertools.combinations(range(len(unit) + 1), 2):
+            if unit[i].split() and sum(len(u.split()) for u in unit[i:j]) >= 8:
+                runs.append((tuple(u.rstrip() for u in unit[i:j]), d, i))
+    first, gone = {}, set()
+    for run, d, i in runs:  # in order of document and line
+        at = first.setdefault(run, (d, i))
+        if at[0] != d or i >= at[1] + len(run):
+            gone |= {(d, k) for k in range(i, i + len(run))}
+    want = ["\n".join(u for k, u in enumerate(unit) if (d, k) not in gone) for d, unit in enumerate(units)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert gone and [r.text for r in without_repeated_runs(table, 8).orderBy("doc_id").collect()] == want
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     rng = random.Random(7)
     texts = [made_up_text(rng, 150) for _ in range(80)]
@@ -295,6 +327,25 @@ def test_main_text_of_hosts_with_several_templates(spark):
         assert [r.text for r in sorted(found, key=lambda r: r.page_id)] == list(pages.values())
 
 
+def test_main_text_of_odd_markup(spark):
+    """Made-up pages: headers, tags whose names begin like those of scripts, and deep nesting."""
+    words = "one two three four five six seven eight nine ten"
+    deep = lambda n: "<div>" * n + f"<article><p>{words}</p><nav>menu</nav></article><div class=comments>said</div>" + "</div>" * n
+    pages = {
+        "header": (f"<header>My Site</header><div class='site-header'>Top</div><p>{words}</p>", words),
+        "icons": (f"<article><svg-icon></svg-icon><p>a</p><svg width='1'/><svg/><p>{words}</p><title-block>b</title-block></article>", f"a\n{words}\nb"),
+        "svg": (f"<article><svg><text>c</text></svg><p>{words}</p></article>", words),
+        "deep": (deep(42), words),
+        "deeper": (deep(3000), words),
+    }
+    rows = [(f"https://{k}.example/1", html, k) for k, (html, _) in pages.items()]
+    # Every page of this host has the same two lines around its own text.
+    rows += [(f"https://same.example/{k}", f"<div>Welcome</div><p>{w} {words}</p><h6>Call us</h6>", w) for k, w in enumerate("xyz")]
+    found = main_text(spark.createDataFrame(rows, "url string, html string, `_host` string"))
+    want = {k: text for k, (_, text) in pages.items()} | {w: f"{w} {words}" for w in "xyz"}
+    assert {r["_host"]: r.text for r in found.collect()} == want
+
+
 def test_wrappers_do_not_grow_with_the_pages():
     """Made-up pages with headings of their own ids among other elements, in any order."""
     rng = random.Random(9)
@@ -308,7 +359,7 @@ def test_wrappers_do_not_grow_with_the_pages():
             whole = own if whole is None else align(whole, own)
         return whole.plain()
 
-    names = lambda part: [part[0], *(n for p in part[4] for n in names(p))]
+    names = lambda part: [part[0], *(n for p in part[-1] for n in names(p))]
     few, many = names(wrapper(20)), names(wrapper(200))
     assert sorted(few) == sorted(many) == ["", "article.text", "div.widget", "h2", "li", "p", "pre", "ul"]
 

@@ -14,15 +14,20 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tickwise.llm.storage import stored
 
-#: Repeated runs of at least so many words are deleted. A line counts as one
-#: word more than it has spaces, so no run needs more lines than this.
+#: Repeated runs of at least so many words are deleted. Every line has a word,
+#: so no run needs more lines than this.
 WORDS = 50
 
+#: Each character of a script written without spaces is a word.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+"
+
 _DOC = ["doc_id", "version"]
 
 
-def _lines(text: str) -> Column:
-    return F.split(text, "\n")
+def _lines(text: str | Column) -> Column:
+    """The lines of a text, each with the lines without words that follow it."""
+    return F.split(text, r"\n(?=[^\S\n]*\S)")
 
 
 def _repeated_lines(documents: DataFrame) -> DataFrame:
@@ -30,9 +35,9 @@ def _repeated_lines(documents: DataFrame) -> DataFrame:
     lines = documents.where("doc_id is not null").select(
         "doc_id", F.xxhash64("text").alias("version"), F.posexplode(_lines("text")).alias("line", "content")
     )
-    spaces = F.length("content") - F.length(F.replace("content", F.lit(" "), F.lit("")))
-    lines = lines.select(*_DOC, "line", F.xxhash64("content").alias("name"), (spaces + 1).cast("long").alias("words"))
-    lines = stored(lines, "lines")
+    name = F.xxhash64(F.rtrim("content", F.lit(" \t\n\x0b\f\r")))
+    words = F.regexp_count("content", F.lit(_WORD)).cast("long")
+    lines = stored(lines.select(*_DOC, "line", name.alias("name"), words.alias("words")).where("words > 0"), "lines")
     counts = lines.groupBy("name").count().where("count > 1").select("name")
     return lines.join(counts.hint("merge"), "name", "left_semi").dropDuplicates([*_DOC, "line"])
 
@@ -89,8 +94,11 @@ def repeated_runs(documents: DataFrame, words: int = WORDS) -> DataFrame:
     Returns ``doc_id, version, first_line, last_line`` (counted from 0, not
     overlapping, ``version`` the hash of the text): the lines that lie in a
     run of at least ``words`` words which occurs earlier, in a document with a
-    smaller doc_id or further up in the same one without overlap. Repeated
-    rows are one document; rows without doc_id or text take no part."""
+    smaller doc_id or further up in the same one without overlap. Characters of
+    scripts without spaces are words. Lines without words belong to the line
+    before and are not counted; white space at the end of a line is no difference.
+    Repeated rows are one document; rows without doc_id or text take no part.
+    A text is split into its lines, so its length has no bound but a row's."""
     runs = stored(_runs(_repeated_lines(documents), words), "runs")
     same = ["lines", "head", "tail"]
     place = F.struct("doc_id", "version", "first")
@@ -120,14 +128,14 @@ def without_repeated_runs(documents: DataFrame, words: int = WORDS) -> DataFrame
         F.collect_list(F.struct("first_line", "last_line")).alias("_cuts"),
         F.sum(F.col("last_line") - F.col("first_line") + 1).alias("_removed"),
     )
-    cuts = cuts.withColumnsRenamed({"doc_id": "_doc_id", "version": "_version"}).hint("merge")
-    same = (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_version"))
-    joined = documents.join(cuts, same, "left")
-    inside = lambda i: F.exists("_cuts", lambda cut: (i >= cut["first_line"]) & (i <= cut["last_line"]))
-    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(
-        F.array_join(F.filter(_lines("text"), lambda line, i: ~inside(i)), "\n")
+    # Columns are named by their side, so that any name may occur in the documents.
+    same = (F.col("d.doc_id") == F.col("c.doc_id")) & (F.xxhash64("d.text") == F.col("c.version"))
+    joined = documents.alias("d").join(cuts.hint("merge").alias("c"), same, "left")
+    inside = lambda i: F.exists("c._cuts", lambda cut: (i >= cut["first_line"]) & (i <= cut["last_line"]))
+    text = F.when(F.col("c._cuts").isNull(), F.col("d.text")).otherwise(
+        F.array_join(F.filter(_lines(F.col("d.text")), lambda line, i: ~inside(i)), "\n")
     )
     return joined.select(
-        *[text.alias("text") if c == "text" else F.col(c) for c in documents.columns],
-        F.coalesce("_removed", F.lit(0)).alias("removed_lines"),
+        *[text.alias("text") if c == "text" else F.col(f"d.`{c}`") for c in documents.columns],
+        F.coalesce("c._removed", F.lit(0)).alias("removed_lines"),
     )

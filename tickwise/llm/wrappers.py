@@ -9,7 +9,8 @@ classes and ids that many pages of the host share, so that a wrapper does not
 grow with the number of its pages. Since two wrappers align like two
 pages, each task folds its pages into one wrapper per host and only those
 meet. The wrapper then tells which slots hold the article. Pages of a host that
-keep their article in another way have their own wrapper.
+keep their article in another way have their own wrapper. Where no element is
+named as the article, text that is the same on every page belongs to the template.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from functools import lru_cache, reduce
 from html import unescape
+from zlib import crc32
 
 import pandas as pd
 import pyarrow as pa
@@ -30,7 +32,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tickwise.llm.storage import stored
 
-#: Elements below this depth count as part of the one above.
+#: Of elements below this depth, only those count that hold an article or other
+#: parts of the page, each kind once. This bounds the depth of wrappers.
 DEPTH = 40
 #: Hosts whose wrappers a task holds at a time.
 HOSTS = 5_000
@@ -40,12 +43,15 @@ SHARED = 0.02
 COUNTED = 1_000_000
 #: Groups in which the wrappers of a host meet first.
 GROUPS = 32
+#: Text is compared between the pages of a host that has at least so many.
+COMPARED = 3
 #: Without an article element, the main part is the smallest one with this share of the text.
 MAIN_SHARE = 0.6
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|template|noscript|iframe|textarea|select|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?:\s(?:[^>\"']|\"[^\"]*\"|'[^']*')*)?/>"
+    r"|<(script|style|title|template|noscript|iframe|textarea|select|svg)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|</?[a-z!?/][^>]*(?:>|\Z)"
     r"|(?P<text>[^<]+|<)",
@@ -67,6 +73,8 @@ _OTHER = re.compile(
     r"|[^/]*(?<!\.has)(?<!\.no)(?<!\.with)(?<!\.without)[.-](ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscri\w+"
     r"|nav\w*|menu|breadcrumbs?|sidebar|aside|widget|footer|masthead|share|sharing|social|related|comments?|replies|respond|pagination|pager|login|search)\b"
 )
+#: Headers of pages. Within an article element, a header belongs to the article.
+_HEADER = re.compile(r"header\b|[^/]*\.((site|page|top|main|global)-?)?header\b")
 #: Template of pages without an article element.
 _PLAIN = -1
 
@@ -77,27 +85,45 @@ def _other(name: str) -> bool:
     return name.split(".")[0] not in ("html", "body") and bool(_OTHER.match(name))
 
 
+@lru_cache(100_000)
+def _around(name: str) -> bool:
+    """Whether a part outside of article elements is no article text."""
+    return _other(name) or name.split(".")[0] not in ("html", "body") and bool(_HEADER.match(name))
+
+
+@lru_cache(100_000)
+def _kind(name: str) -> str:
+    """What a part says of the text within; empty if nothing."""
+    kind = "article" if _MAIN.match(name) else "div"
+    kind += ".widget" if _other(name) else ".header" if _around(name) else ""
+    return "" if kind == "div" else kind
+
+
 @dataclass
 class Part:
-    """An element of a wrapper, with the characters of its own text."""
+    """An element of a wrapper, with the characters of its own text, the text's
+    checksum (None if it differs between pages) and the number of pages."""
 
     name: str
     chars: int = 0
     optional: bool = False
     repeated: bool = False
+    text: int | None = 0
+    pages: int = 1
     parts: list[Part] = field(default_factory=list)
 
     def plain(self) -> list:
-        return [self.name, self.chars, self.optional, self.repeated, [p.plain() for p in self.parts]]
+        return [self.name, self.chars, self.optional, self.repeated, self.text, self.pages, [p.plain() for p in self.parts]]
 
     @staticmethod
     def of(plain: list) -> Part:
-        return Part(*plain[:4], [Part.of(p) for p in plain[4]])
+        return Part(*plain[:-1], [Part.of(p) for p in plain[-1]])
 
 
 def align(a: Part, b: Part) -> Part:
     """The wrapper that matches what either of two matches."""
-    out = Part(a.name, a.chars + b.chars, a.optional or b.optional, a.repeated or b.repeated)
+    text = a.text if a.text == b.text else None
+    out = Part(a.name, a.chars + b.chars, a.optional or b.optional, a.repeated or b.repeated, text, a.pages + b.pages)
     names = [p.name for p in a.parts], [p.name for p in b.parts]
     for kind, i, j, k, m in SequenceMatcher(None, *names, autojunk=False).get_opcodes():
         if kind == "equal":
@@ -114,9 +140,9 @@ def _folded(part: Part) -> Part:
     kept: dict[str, Part] = {}
     for p in part.parts:
         if p.name in kept:
-            optional = kept[p.name].optional and p.optional
+            optional, pages = kept[p.name].optional and p.optional, max(kept[p.name].pages, p.pages)
             p = align(kept[p.name], p)
-            p.optional, p.repeated = optional, True
+            p.optional, p.repeated, p.pages = optional, True, pages
         kept[p.name] = p
     part.parts = list(kept.values())
     return part
@@ -139,6 +165,8 @@ def _name(tag: str, rest: str, shared: frozenset[str]) -> str:
     whole = ".".join([tag, *sorted(words)])
     if _other(whole) and not _other(name):
         name += ".widget"
+    elif _around(whole) and not _around(name):
+        name += ".header"
     if bool(_MAIN.match(whole)) != bool(_MAIN.match(name)):
         name += ".article" if _MAIN.match(whole) else ".part"
     return name
@@ -148,7 +176,7 @@ def blocks(html: str, shared: frozenset[str]) -> Iterator[tuple[tuple[str, ...],
     """Path and text of each block of a page, in order. Character references
     are decoded, white space is one space; a block without text is left out.
     Elements are named by their ``shared`` classes and ids."""
-    path: list[str] = []
+    paths: list[tuple[str, ...]] = [()]
     tags: list[str] = []
     text: list[str] = []
 
@@ -156,7 +184,7 @@ def blocks(html: str, shared: frozenset[str]) -> Iterator[tuple[tuple[str, ...],
         found = " ".join(unescape("".join(text)).split())
         text.clear()
         if found:
-            yield tuple(path[:DEPTH]), found
+            yield paths[-1], found
 
     for token in _TOKEN.finditer(html):
         if token["text"]:
@@ -171,12 +199,15 @@ def blocks(html: str, shared: frozenset[str]) -> Iterator[tuple[tuple[str, ...],
         if token["close"]:
             if tag in tags:
                 at = len(tags) - 1 - tags[::-1].index(tag)
-                del tags[at:], path[at:]
+                del tags[at:], paths[at + 1 :]
         elif tag not in _VOID:
             if tags and tags[-1] in _CLOSES.get(tag, ()) or tags and tags[-1] == "p":
-                tags.pop(), path.pop()
+                tags.pop(), paths.pop()
             tags.append(tag)
-            path.append(_name(tag, token["rest"], shared))
+            path, name = paths[-1], _name(tag, token["rest"], shared)
+            if len(tags) > DEPTH:
+                name = _kind(name)
+            paths.append(path if len(tags) > DEPTH and (not name or name in path[DEPTH:]) else (*path, name))
     yield from block()
 
 
@@ -189,7 +220,7 @@ def template(page: list[tuple[tuple[str, ...], str]]) -> int:
         at = next((k for k, name in enumerate(path) if _MAIN.match(name)), None)
         if at is not None:
             articles[sum(map(_other, path[: at + 1]))] += len(text)
-        elif not any(map(_other, path)):
+        elif not any(map(_around, path)):
             plain += len(text)
     least = min(articles, default=_PLAIN)
     return least if least == 0 or articles[least] > plain else _PLAIN
@@ -210,6 +241,7 @@ def structure(page: list[tuple[tuple[str, ...], str]]) -> Part:
             trail[-1].parts.append(Part(name))
             trail.append(trail[-1].parts[-1])
         trail[-1].chars += len(text)
+        trail[-1].text = crc32(text.encode("utf-8", "replace"), trail[-1].text)
     todo = [root]
     for part in todo:
         todo += part.parts
@@ -218,13 +250,11 @@ def structure(page: list[tuple[tuple[str, ...], str]]) -> Part:
     return root
 
 
-def main_paths(wrapper: Part, kept: int) -> list[str]:
-    """Paths of the slots that hold the main text of pages whose ``template``
+def slots(wrapper: Part, kept: int) -> dict[str, list[str]]:
+    """Paths of the slots that hold the ``main`` text of pages whose ``template``
     is ``kept``: those of article elements, or else of the smallest part with
-    most of the text, without menus, adverts, comments and the like inside."""
-
-    def mass(part: Part) -> int:
-        return part.chars + sum(mass(p) for p in part.parts if not _other(p.name))
+    most of the text, without menus, adverts, comments and the like inside.
+    ``fixed`` are those left out because every page has the same text there."""
 
     def find(part: Part, path: str, around: int) -> list[tuple[Part, str]]:
         around += _other(part.name)
@@ -232,21 +262,31 @@ def main_paths(wrapper: Part, kept: int) -> list[str]:
             return [(part, path)] if around == kept else []
         return [x for p in part.parts for x in find(p, f"{path}/{p.name}", around)]
 
-    chosen = find(wrapper, "", 0)
-    if not chosen:
-        part, path = wrapper, ""
-        while True:
-            inner = [p for p in part.parts if not _other(p.name) and not p.repeated and p.parts and mass(p) >= MAIN_SHARE * mass(wrapper)]
-            if not inner:
-                break
-            part, path = inner[0], f"{path}/{inner[0].name}"
-        chosen = [(part, path)]
-    slots = set()
-    while chosen:
-        part, path = chosen.pop()
-        slots.add(path)
-        chosen += [(p, f"{path}/{p.name}") for p in part.parts if not _other(p.name)]
-    return sorted(slots)
+    def within(part: Part, path: str, left_out: Callable[[str], bool]) -> list[tuple[Part, str]]:
+        found = [(part, path)]
+        for part, path in found:
+            found += [(p, f"{path}/{p.name}") for p in part.parts if not left_out(p.name)]
+        return found
+
+    articles = find(wrapper, "", 0)
+    if articles:
+        return {"main": sorted({path for a in articles for _, path in within(*a, _other)}), "fixed": []}
+
+    page = within(wrapper, "", _around)
+    # Pages that are all alike have no text of their own to tell from the template's.
+    compared = wrapper.pages >= COMPARED and any(part.text is None for part, _ in page)
+    fixed = {path for part, path in page if compared and part.chars and part.text is not None and part.pages == wrapper.pages}
+
+    def mass(part: Part, path: str) -> int:
+        return sum(p.chars for p, at in within(part, path, _around) if at not in fixed)
+
+    part, path, whole = wrapper, "", mass(wrapper, "")
+    while True:
+        inner = [(p, f"{path}/{p.name}") for p in part.parts if not _around(p.name) and not p.repeated and p.parts]
+        inner = [x for x in inner if mass(*x) >= MAIN_SHARE * whole]
+        if not inner:
+            return {"main": sorted({at for _, at in within(part, path, _around)} - fixed), "fixed": sorted(fixed)}
+        part, path = inner[0]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,23 +336,25 @@ def _merge(wrappers: pd.DataFrame) -> pd.DataFrame:
 
 def _choose(wrappers: pd.DataFrame) -> pd.DataFrame:
     kept = wrappers[["host", "template"]][:1]
-    return kept.assign(main=[main_paths(_merged(wrappers), int(kept["template"].iloc[0]))])
+    return kept.assign(**{k: [v] for k, v in slots(_merged(wrappers), int(kept["template"].iloc[0])).items()})
 
 
-def _article(page: list[tuple[tuple[str, ...], str]], main: dict[int, list[str]]) -> str:
+def _article(page: list[tuple[tuple[str, ...], str]], main: dict[int, dict[str, list[str]]]) -> str:
     """The main text of a page, by the slots of its host's templates."""
+    blocks = [("".join(f"/{name}" for name in path), path, text) for path, text in page]
 
-    def held(slots: list[str]) -> list[str]:
-        within = set(slots)
-        return [text for path, text in page if "".join(f"/{p}" for p in path) in within]
+    def held(paths: list[str]) -> list[str]:
+        within = set(paths)
+        return [text for at, _, text in blocks if at in within]
 
     kept = template(page)
-    found = held(main[kept])
+    found = held(main[kept]["main"])
     if kept == _PLAIN:
         # Where the host's slots miss most of a page, it is built differently.
-        plain = sum(len(text) for path, text in page if not any(map(_other, path)))
+        fixed = set(main[kept]["fixed"])
+        plain = sum(len(text) for at, path, text in blocks if at not in fixed and not any(map(_around, path)))
         if sum(map(len, found)) < MAIN_SHARE * plain:
-            found = held(main_paths(structure(page), kept))
+            found = held(slots(structure(page), kept)["main"])
     return "\n".join(found)
 
 
@@ -321,6 +363,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     page order, joined by line feeds; empty if there is none.
 
     A null html is empty; pages without a host in their url share a wrapper.
+    Pages are read whole, however long or deeply nested they are.
     ``html`` is left out, other columns pass through; an existing ``text`` is
     replaced."""
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//([^/?#\s]*)", 1), F.lit("")))
@@ -337,20 +380,20 @@ def main_text(pages: DataFrame) -> DataFrame:
     )
     folded = folded.withColumn("part", F.spark_partition_id() % GROUPS).groupBy("host", "template", "part")
     merged = folded.applyInPandas(_merge, "host string, template int, wrapper string")
-    slots = merged.groupBy("host", "template").applyInPandas(_choose, "host string, template int, main array<string>")
-    by_template = F.map_from_entries(F.collect_list(F.struct("template", "main")))
-    main = stored(slots.groupBy("host").agg(by_template.alias("main")).join(shared, "host"), "wrappers")
+    chosen = merged.groupBy("host", "template").applyInPandas(_choose, "host string, template int, main array<string>, fixed array<string>")
+    by_template = F.map_from_entries(F.collect_list(F.struct("template", F.struct("main", "fixed"))))
+    main = stored(chosen.groupBy("host").agg(by_template.alias("main")).join(shared, "host"), "wrappers")
 
     kept = [f for f in pages.schema if f.name not in ("html", "text")]
-    rows = pages.select(*[f.name for f in kept], html.alias("_html"), host.alias("_host"))
-    rows = rows.join(main.withColumnsRenamed({"host": "_host", "main": "_main", "shared": "_shared"}), "_host")
-    rows = rows.select(*[f.name for f in kept], "_html", "_main", "_shared")
+    rows = pages.select(F.struct(*[F.col(f"`{f.name}`") for f in kept]).alias("row"), html.alias("html"), host.alias("host"))
+    rows = rows.join(main, "host").select("row", "html", "main", "shared")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            row, *given = batch.columns
             texts = []
-            for html, main, shared in zip(*batch.columns[len(kept) :]):
+            for html, main, shared in zip(*given):
                 texts.append(_article(list(blocks(html.as_py(), frozenset(shared.as_py()))), dict(main.as_py())))
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(texts, pa.string())], [*[f.name for f in kept], "text"])
+            yield pa.RecordBatch.from_arrays([*row.flatten(), pa.array(texts, pa.string())], [*[f.name for f in kept], "text"])
 
     return rows.mapInArrow(extract, StructType([*kept, StructField("text", StringType())]))
