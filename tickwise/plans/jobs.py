@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from tickwise import clock
 from tickwise.operators import alerts as A
 from tickwise.operators import audit
-from tickwise.operators import constraints, forecast, runlog
+from tickwise.operators import conform, constraints, failures, forecast, market_index, runlog
 from tickwise.operators import health as H
 from tickwise.operators import market as M
 from tickwise.operators import prices as P
 from tickwise.operators import quality as Q
 from tickwise.operators import reports as RP
-from tickwise.operators import risk
+from tickwise.operators import risk, signals
 from tickwise.operators import runs as R
 from tickwise.plans import ingest, marts, warehouse
 from tickwise.sources import snapshots, tables
@@ -660,3 +660,37 @@ def price_forecast_job(spark: SparkSession, root: str) -> DataFrame:
 def price_outliers_job(spark: SparkSession, root: str) -> DataFrame:
     """Staged ticks priced over 100 times above or below their symbol's daily median."""
     return audit.price_outliers(_staged(spark, root))
+
+
+# --- conformed price history ------------------------------------------------------
+
+
+def conform_prices_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store every tick as ``conformed_prices``, those set aside in folders by
+    reason, and return the price history: the rows that are not set aside."""
+    raw = _raw(spark, root)
+    out = warehouse.store_of(spark, root)
+    rows = conform.conform_prices(raw, tables.assets(spark, root), resolve_as_of(spark, None))
+    warehouse.replace_table(rows, out, "conformed_prices", partition_by=["set_aside"])
+    return warehouse.read_table(spark, out, "conformed_prices").where("set_aside is null").select(*conform.CONFORMED_COLUMNS)
+
+
+def market_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """Chained market-cap index of the whole market and of each category."""
+    return market_index.market_index(conform_prices_job(spark, root))
+
+
+def stress_test_job(spark: SparkSession, root: str) -> DataFrame:
+    """What each asset would lose if the whole market fell by 10, 20 or 40 percent."""
+    prices = conform_prices_job(spark, root)
+    return market_index.stress_test(prices, market_index.market_index(prices))
+
+
+def signal_backtest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Return of a trend-following signal beside that of holding each asset."""
+    return signals.signal_backtest(conform_prices_job(spark, root))
+
+
+def failure_causes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Causes of failed run stages, with how often and how fast they recovered."""
+    return failures.failure_causes(_runs(spark, root))
