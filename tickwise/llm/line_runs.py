@@ -18,9 +18,14 @@ from tickwise.llm.storage import stored
 #: so no run needs more lines than this.
 WORDS = 50
 
-#: Each character of a script written without spaces is a word.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-_WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+"
+#: Scripts written without spaces, of which each character is a word: Thai and
+#: Lao, Burmese, Khmer, kana, and Chinese characters.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+#: The leading range holds most characters of other words, which speeds up the count.
+_WORD = rf"[!-\x{{0DFF}}[^\s{_UNSPACED}]]+|[{_UNSPACED}]"
 
 _DOC = ["doc_id", "version"]
 
