@@ -169,6 +169,13 @@ def test_backoff_scores(spark, documents, texts, monkeypatch):
         assert row.log_score == (pytest.approx(np.mean(scores)) if scores else None)
 
 
+def test_only_answers_are_shuffled_to_the_blocks_of_texts(documents, capsys):
+    backoff_scores(documents).explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"Exchange hashpartitioning\(range", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(block", plan)) == 1
+
+
 def test_quality_learns_held_out_labels(spark):
     rng = random.Random(4)
     good = [made_up_text(rng, 80) for _ in range(300)]

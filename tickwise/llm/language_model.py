@@ -1,6 +1,7 @@
 """Stupid-backoff language model scores from n-gram counts of the corpus.
 
-The documents are stored as blocks of many texts. A block lists each word, pair
+The documents are stored as blocks of many texts, in buckets, so that the answers
+come to the blocks and no block is moved. A block lists each word, pair
 and triple that it holds once, with its number, and deals them out by ranges of
 their hash. A range has them from all blocks, adds them up and answers every
 block in the order in which it asked. So no n-gram is sent per document, and
@@ -17,13 +18,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tickwise.llm.storage import stored
+from tickwise.llm.storage import stored_in_buckets
 from tickwise.llm.words import Words, sequence_hashes, slices, words_of
 
 #: A block ends with the text that reaches so many words.
-BLOCK = 1 << 20
+BLOCK = 3 << 19
 #: Words, pairs and triples per range, on average and before equal ones of a block are one.
-RANGE = 1 << 23
+RANGE = 1 << 22
 #: Factor for each word of context that is left out.
 BACKOFF = 0.4
 
@@ -84,7 +85,7 @@ def _starts(ranges: int) -> np.ndarray:
 
 
 def _questions(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
-    """For each block and range, the n-grams that the block holds."""
+    """For each block and each range in which it has any, the n-grams that the block holds."""
     starts = _starts(ranges)
     for batch in batches:
         for block, *parts in zip(*(c.to_pylist() for c in batch.columns)):
@@ -92,22 +93,36 @@ def _questions(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.Re
             keys = np.concatenate([words.hashes, sequence_hashes(words, 2)[0], sequence_hashes(words, 3)[0]])
             keys, counts = np.unique(keys, return_counts=True)
             to = np.append(np.searchsorted(keys, starts), len(keys))
-            steps = [_packed(np.diff(keys[a:b], prepend=s)) for s, a, b in zip(starts, to[:-1], to[1:])]
-            numbers = [_packed(counts[a:b]) for a, b in zip(to[:-1], to[1:])]
+            held = np.flatnonzero(np.diff(to))
+            steps = [_packed(np.diff(keys[to[r] : to[r + 1]], prepend=starts[r])) for r in held]
+            numbers = [_packed(counts[to[r] : to[r + 1]]) for r in held]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(ranges), pa.int32()), pa.array([block] * ranges, pa.int64()), pa.array(steps), pa.array(numbers)],
+                [pa.array(held, pa.int32()), pa.array([block] * len(held), pa.int64()), pa.array(steps, pa.binary()), pa.array(numbers, pa.binary())],
                 ["range", "block", "steps", "counts"],
             )
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's place among the distinct ones in order, and how often each of
+    these occurs; with less memory than ``np.unique`` takes for it."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    del keys
+    number = np.empty(len(order), np.int32)
+    number[order] = np.cumsum(new, dtype=np.int32) - 1
+    return number, np.diff(np.append(np.flatnonzero(new), len(new)))
+
+
 def _answers(questions: pa.Table, ranges: int) -> pa.Table:
     """How often the other blocks hold each n-gram of a block."""
     start = _starts(ranges)[questions["range"][0].as_py()]
     keys = [start + np.cumsum(_unpacked(q.as_py())) for q in questions["steps"]]
     to = np.cumsum([len(k) for k in keys])[:-1]
     counts = np.concatenate([_unpacked(q.as_py()) for q in questions["counts"]]).astype(np.int64)
-    found, number = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.zeros(len(found), np.int64)
+    number, holders = _numbered(np.concatenate(keys))
+    totals = np.zeros(len(holders), np.int64)
     np.add.at(totals, number, counts)
     others = [_packed(o) for o in np.split(totals[number] - counts, to)]
     return pa.table({"block": questions["block"], "range": questions["range"], "others": pa.array(others, pa.binary())})
@@ -115,16 +130,16 @@ def _answers(questions: pa.Table, ranges: int) -> pa.Table:
 
 def _elsewhere(text: np.ndarray, number: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """How often other texts hold each n-gram."""
-    _, same, own = np.unique(text * len(totals) + number, return_inverse=True, return_counts=True)
+    same, own = _numbered(text * len(totals) + number)
     return totals[number] - own[same]
 
 
 def _scores(block: pa.Table, answers: pa.Table, total: int) -> pa.Table:
     words = _words(*(block[name][0].as_py() for name in ("lengths", "known", "counts", "ranks")))
     (pairs, first), (triples, before) = sequence_hashes(words, 2), sequence_hashes(words, 3)
-    keys, number, counts = np.unique(np.concatenate([words.hashes, pairs, triples]), return_inverse=True, return_counts=True)
+    number, counts = _numbered(np.concatenate([words.hashes, pairs, triples]))
     answers = answers.sort_by("range")
-    totals = counts + np.concatenate([_unpacked(a.as_py()) for a in answers["others"]]).astype(np.int64)
+    totals = counts + np.concatenate([counts[:0], *(_unpacked(a.as_py()).astype(np.int64) for a in answers["others"])])
     word, pair, triple = np.split(number, [len(words.hashes), len(words.hashes) + len(pairs)])
 
     text = words.text[first]
@@ -167,7 +182,7 @@ def backoff_scores(documents: DataFrame) -> DataFrame:
         lambda batches: _blocks(batches, size),
         "doc_ids array<long>, n_words long, lengths binary, known binary, counts binary, ranks binary",
     )
-    blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    blocks = stored_in_buckets(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks", "block")
     total = blocks.agg(F.sum("n_words")).first()[0] or 1
     ranges = -(-3 * total // RANGE)
 

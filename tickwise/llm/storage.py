@@ -17,6 +17,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_in_buckets(df: DataFrame, purpose: str, column: str) -> DataFrame:
+    """Like ``stored``, with the rows dealt to buckets by ``column``, so that
+    grouping by it reads them where they are instead of shuffling them. Spark
+    keeps buckets for tables of its catalog only; the name goes again once the
+    table is found, the files stay."""
+    spark = df.sparkSession
+    path = new_root(spark, purpose)
+    name = path.rsplit("/", 1)[-1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, column).saveAsTable(name, format="parquet", path=path)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def read_corpus(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Text table ``table`` below ``root``; any file system Spark reads."""
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
