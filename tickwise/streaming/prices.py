@@ -34,20 +34,23 @@ PRESENT = "__present"
 PERIOD = "landed_period"
 
 
-def land(batch: DataFrame, bronze: str, batch_id: int, by_hour: bool = False) -> None:
-    """Store a micro-batch of raw ticks, sorted by day (or hour with
-    ``by_hour``), symbol and time inside each file."""
-    period = F.date_trunc("hour" if by_hour else "day", "extracted_at")
-    landed = batch.withColumn(PERIOD, period).sortWithinPartitions(PERIOD, "symbol", "extracted_at")
-    write_batch(landed, bronze, batch_id)
+def with_period(ticks: DataFrame, by_hour: bool = False) -> DataFrame:
+    """Raw ticks with the day (or hour with ``by_hour``) they were extracted in."""
+    return ticks.withColumn(PERIOD, F.date_trunc("hour" if by_hour else "day", "extracted_at"))
 
 
-def landed_in_touched_periods(spark: SparkSession, bronze: str, batch_id: int) -> DataFrame:
+def land(batch: DataFrame, bronze: str, batch_id: int) -> None:
+    """Store a micro-batch of raw ticks, sorted by period, symbol and time inside
+    each file."""
+    write_batch(batch.sortWithinPartitions(PERIOD, "symbol", "extracted_at"), bronze, batch_id)
+
+
+def landed_in_touched_periods(spark: SparkSession, bronze: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """Landed raw rows, of this batch and those before, of the days or hours that
-    batch ``batch_id`` touches. The periods of a batch are few, so they are named
-    in the filter, which reaches the files' statistics."""
+    ``batch`` touches. The periods of a batch are few, so they are named in the
+    filter, which reaches the files' statistics."""
     landed = read_batches(spark, bronze).where(F.col(BATCH) <= batch_id)
-    touched = [row[0] for row in landed.where(F.col(BATCH) == batch_id).select(F.unix_micros(PERIOD)).distinct().collect()]
+    touched = [row[0] for row in batch.select(F.unix_micros(PERIOD)).distinct().collect()]
     periods = [F.timestamp_micros(F.lit(t)) for t in touched]
     return landed.where(F.col(PERIOD).isin(periods) if periods else F.lit(False)).select(*P.RAW_COLUMNS)
 
@@ -62,8 +65,8 @@ def bucket_processor(
     by_hour: bool = False,
 ) -> Callable[[DataFrame, int], None]:
     """foreachBatch function: land the batch, recompute the touched buckets
-    with ``compute`` (landed raw rows in, bucket rows out) and write them,
-    with a tombstone per touched bucket, as this batch's version.
+    with ``compute`` (landed raw rows in, bucket rows out) and write them, or a
+    tombstone for a touched bucket without rows, as this batch's version.
 
     ``by_hour`` lands and re-reads by hour instead of by day: right for live
     streams whose batches cover minutes (a batch then re-reads its hour, not
@@ -75,14 +78,13 @@ def bucket_processor(
         return cols.select(*bucket).distinct()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = with_period(batch, by_hour).persist()
         try:
-            land(batch, bronze, batch_id, by_hour)
-            touched = bucket_of(batch)
-            landed = landed_in_touched_periods(spark, bronze, batch_id)
-            result = compute(landed).join(touched, list(bucket), "left_semi").withColumn(PRESENT, F.lit(True))
-            tombstones = touched.withColumn(PRESENT, F.lit(False))
-            write_batch(result.unionByName(tombstones, allowMissingColumns=True), out, batch_id)
+            land(batch, bronze, batch_id)
+            landed = landed_in_touched_periods(spark, bronze, batch, batch_id)
+            result = compute(landed).withColumn(PRESENT, F.lit(True))
+            revised = bucket_of(batch).join(result, list(bucket), "left")
+            write_batch(revised.withColumn(PRESENT, F.coalesce(PRESENT, F.lit(False))), out, batch_id)
         finally:
             batch.unpersist()
 
