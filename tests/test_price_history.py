@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,30 @@ def test_every_tick_is_kept_or_set_aside_with_a_reason(spark):
     assert sorted(r.price_id for r in twice.collect()) == sorted(r["id"] for r, reason in rows if reason is None)
 
 
+def test_repeats_do_not_count_in_medians(spark):
+    """Made-up ticks: of each instant the first written counts, however its
+    repeats are priced. A tick without a time is compared with nothing."""
+    assets = table(spark, schemas.ASSETS, [dict(asset_id=1, symbol="X", name="n", category="c")])
+    tick = lambda id, hour, price: dict(id=id, symbol="X", extracted_at=hour and START + dt.timedelta(hours=hour), created_at=START, current_price=price)
+    rows = [(tick(f"a{h}", h, 1.0), None) for h in (1, 2, 25)] + [(tick(f"b{h}{k}", h, 500.0), "repeat") for h in (1, 2, 25) for k in range(3)]
+    rows += [(tick("c", 26, 500.0), "outlier"), (tick("d", None, 500.0), None), (tick("e", 24 * 9, 500.0), None)]
+    found = conform.conform_prices(table(spark, schemas.PRICE_TICKS, [r for r, _ in rows]), assets, AS_OF)
+    assert {r.price_id: r.set_aside for r in found.collect()} == {r["id"]: reason for r, reason in rows}
+
+
+def test_medians_join_rows_where_the_search_for_repeats_left_them(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        found = conform.conform_prices(table(spark, schemas.PRICE_TICKS, []), table(spark, schemas.ASSETS, []), AS_OF)
+        plan = found.hint("rebalance")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    steps = re.findall(r"SortMergeJoin|Exchange|Window \[row_number", plan)
+    assert steps[:3] == ["Exchange", "SortMergeJoin", "Window [row_number"]
+
+
 def history(spark, assets):
     """Conformed rows from ``{asset_id: [cap and price of each day or None]}``."""
     rows = [

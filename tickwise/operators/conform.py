signal_backtest: shuffle the price history once for repeats and medians

Symptom: the backtest writes 261 MB of shuffle data for 0.08 GB of input, nearly all of it while the price history is built.
Evidence: the plan shuffles whole rows by asset and instant to find repeats, and again by asset and date to join the medians.
Fix: lay the rows out by asset and date, which serves both steps. The medians leave out rows without a time, which have no dates around them, so that both of their inputs share one shuffle too.
Effect: at 1 GB of input CPU 408 -> 384 s, shuffle 2.64 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.78 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 269 MB; at 6 GB of input CPU 1691 -> 1431 s, shuffle 16.93 -> 11.06 GB, spill 1.98 -> 0.00 GB, read 4.70 -> 4.69 GB, longest task 33 -> 12 s, peak JVM execution memory of a task 336 -> 470 MB; with hot keys, at 1 GB of input CPU 454 -> 396 s, shuffle 2.57 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 269 MB.

@@ -94,10 +94,12 @@ def conform_prices(ticks: DataFrame, assets: DataFrame, as_of) -> DataFrame:
             first_fault.alias("fault"),
         )
     )
-    instant = Window.partitionBy("asset_id", "extracted_at", "fault").orderBy("created_at", "price_id")
+    # Laid out by asset and date, rows are shuffled once for the search for repeats and
+    # the join with the medians. Rows without a time have no dates around them.
+    instant = Window.partitionBy("asset_id", "price_date", "extracted_at", "fault").orderBy("created_at", "price_id")
     repeat = F.when(F.row_number().over(instant) > 1, "repeat")
-    rows = rows.withColumn("fault", F.coalesce("fault", repeat))
-
-    joined = rows.join(_medians(rows.where("fault is null")), ["asset_id", "price_date"], "left")
+    rows = rows.repartition("asset_id", "price_date").withColumn("fault", F.coalesce("fault", repeat))
+    medians = _medians(rows.where("fault is null and price_date is not null"))
+    joined = rows.join(medians, ["asset_id", "price_date"], "left")
     outlier = (price > OUTLIER_FACTOR * F.col("median")) | (price < F.col("median") / OUTLIER_FACTOR)
     return joined.select(*CONFORMED_COLUMNS, "raw_symbol", F.coalesce("fault", F.when(outlier, "outlier")).alias("set_aside"))
